@@ -107,17 +107,30 @@ class LandedFeeds:
     the scan and the deduplicating exchange.
     """
 
-    def __init__(self, spark: SparkSession, feed_dir: str):
+    def __init__(self, spark: SparkSession, feed_dir: str, feeds: DataFrame | None = None):
         self.spark = spark
         self.feed_dir = feed_dir
+        self.feeds = feeds
         self._raw: dict[str, DataFrame] = {}
         self._lines: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            self._raw[table] = read_table(self.spark, self.feed_dir, table)
+            df = read_table(self.spark, self.feed_dir, table)
+            if self.feeds is not None:
+                df = only_feeds(df, self.feeds)
+            self._raw[table] = df
         return self._raw[table]
 
+    def restricted(self, feeds: DataFrame) -> "LandedFeeds":
+        """The same tables limited to the given feeds (a semi-join on the
+        feed key, which adaptive execution turns into a broadcast)."""
+        return LandedFeeds(self.spark, self.feed_dir, feeds)
+
+    def current(self) -> "LandedFeeds":
+        """The same tables limited to each operator's current feed."""
+        return self.restricted(self.current_feeds())
+
     def lines(self, table: str) -> DataFrame:
         if table not in self._lines:
             self._lines[table] = distinct_lines(self.raw(table))
