@@ -36,6 +36,10 @@ class SilverFeeds:
         # already absorbs copies, so they skip the separate deduplication.
         return self.landed.raw(table) if table in KEYED_TABLES else self.landed.lines(table)
 
+    def is_empty(self, table: str) -> bool:
+        """No landed lines of the table in these feeds."""
+        return self.landed.raw(table).isEmpty()
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             if name == "enriched_stop_times":

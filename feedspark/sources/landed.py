@@ -107,16 +107,17 @@ class LandedFeeds:
     the scan and the deduplicating exchange.
     """
 
-    def __init__(self, spark: SparkSession, feed_dir: str, feeds: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, feed_dir: str, feeds: DataFrame | None = None, reader=None):
         self.spark = spark
         self.feed_dir = feed_dir
         self.feeds = feeds
+        self.reader = reader or read_table
         self._raw: dict[str, DataFrame] = {}
         self._lines: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            df = read_table(self.spark, self.feed_dir, table)
+            df = self.reader(self.spark, self.feed_dir, table)
             if self.feeds is not None:
                 df = only_feeds(df, self.feeds)
             self._raw[table] = df
@@ -125,7 +126,7 @@ class LandedFeeds:
     def restricted(self, feeds: DataFrame) -> "LandedFeeds":
         """The same tables limited to the given feeds (a semi-join on the
         feed key, which adaptive execution turns into a broadcast)."""
-        return LandedFeeds(self.spark, self.feed_dir, feeds)
+        return LandedFeeds(self.spark, self.feed_dir, feeds, self.reader)
 
     def current(self) -> "LandedFeeds":
         """The same tables limited to each operator's current feed."""
