@@ -216,3 +216,10 @@ def routes_by_type(spark: SparkSession, feed_dir: str) -> DataFrame:
 def busiest_stops(spark: SparkSession, feed_dir: str, n: int = 10) -> DataFrame:
     """The ten stops with the most scheduled departures."""
     return R.busiest_stops(current_feeds(spark, feed_dir).stop_activity(), n)
+
+
+def frequency_schedule_expansion(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each current route's stop pattern expanded into a full day of frequency-band trips."""
+    from feedspark.operators.schedule import frequency_schedule, route_patterns
+    s = current_feeds(spark, feed_dir)
+    return frequency_schedule(route_patterns(s.table("trips"), s.table("enriched_stop_times")))

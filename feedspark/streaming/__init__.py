@@ -1,0 +1 @@
+"""Structured Streaming jobs over newly landed feed versions."""
