@@ -223,3 +223,10 @@ def frequency_schedule_expansion(spark: SparkSession, feed_dir: str) -> DataFram
     from feedspark.operators.schedule import frequency_schedule, route_patterns
     s = current_feeds(spark, feed_dir)
     return frequency_schedule(route_patterns(s.table("trips"), s.table("enriched_stop_times")))
+
+
+def validated_route_summary(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
+    """Route summary of the current feeds built from lines failing no CRITICAL
+    rule: landing tables -> validation -> silver -> gold in one plan."""
+    current = LandedFeeds(spark, feed_dir).current()
+    return SilverFeeds(current, CheckedFeeds(current, as_of=as_of)).route_summary()
