@@ -29,7 +29,7 @@ from feedspark.operators.rules import (
     WARNING,
     CustomRule,
 )
-from feedspark.sources.landed import FEED_KEY, LANDING_COLUMNS, LINE_KEY, TABLES, LandedFeeds
+from feedspark.sources.landed import FEED_KEY, LINE_KEY, TABLES, LandedFeeds, member_columns
 
 # Which rules check which table's lines.
 TABLE_RULES: dict[str, tuple[str, ...]] = {
@@ -124,9 +124,8 @@ class CheckedFeeds:
             if not any(c in critical for c in self.codes(t)):
                 continue
             df = self.flags(t)
-            members = [c for c in df.columns if c not in LANDING_COLUMNS and not c.startswith("_") and c != "failed"]
             record = F.map_filter(
-                F.create_map(*[x for c in members for x in (F.lit(c), F.col(c))]),
+                F.create_map(*[x for c in member_columns(df) for x in (F.lit(c), F.col(c).cast("string"))]),
                 lambda k, v: v.isNotNull(),
             )
             parts.append(
@@ -189,7 +188,7 @@ class CheckedFeeds:
             df = self.flags(t)
             agg = df.groupBy(*FEED_KEY).agg(
                 F.count(F.lit(1)).alias("total_rows"),
-                *[F.count_if(F.col(checks.flag(c))).alias(checks.flag(c)) for c in codes],
+                *[F.count_if(F.array_contains("failed", c)).alias(checks.flag(c)) for c in codes],
             )
             stacked = agg.select(
                 *FEED_KEY, "total_rows",

@@ -67,10 +67,14 @@ def with_member_columns(df: DataFrame, table: str) -> DataFrame:
     return df
 
 
+# Columns that checking adds to a table's lines (never member columns).
+CHECK_COLUMNS = ("failed", "n_critical", "n_warning", "n_info")
+
+
 def member_columns(df: DataFrame) -> list[str]:
-    """All columns of a landed table except the landing columns; unknown
-    member columns are kept."""
-    return [c for c in df.columns if c not in LANDING_COLUMNS]
+    """All member columns of a landed table: every column except the landing
+    columns and those added by checking; unknown member columns are kept."""
+    return [c for c in df.columns if c not in LANDING_COLUMNS and c not in CHECK_COLUMNS and not c.startswith("_")]
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
