@@ -265,6 +265,15 @@ def full_feed_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = Non
     return reduce(DataFrame.unionByName, steps)
 
 
+def profile_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None) -> DataFrame:
+    """Profile every member column of every landed table per feed; write the
+    flat profile, one nested document per table and feed, and the table row
+    counts; return the flat column profile."""
+    lake = lake_root(spark, lake_dir)
+    feeds = LandedFeeds(spark, feed_dir)
+    return write_profiles(feeds, V.CheckedFeeds(feeds, as_of=as_of), lake)
+
+
 def write_profiles(feeds: LandedFeeds, checked: V.CheckedFeeds, lake: str) -> DataFrame:
     """Flat profile (Parquet), one nested JSON document per table and feed,
     and the table row counts."""

@@ -216,14 +216,20 @@ class Repairs:
         if on & {"CAL-003", "CAL-004"}:
             out["calendar"] = M.service_status_flagging(c.flags("calendar"), on)
         shapes = c.flags("shapes")
+        no_log = shapes.sparkSession.createDataFrame([], _LOG_SCHEMA)
+        if "SHP-003" in on:
+            # Repeated points are dropped (and logged) over all shape lines;
+            # the orphan split below then only decides where kept points go.
+            deduped = M.shape_point_dedup(shapes)
+            shapes, dedup_log = deduped.table, deduped.log
+        else:
+            dedup_log = no_log
         if "SHP-001" in on:
             kept, orphan = M.orphan_shape_split(shapes)
-            out["shapes_orphan"] = M.Repaired(orphan, shapes.sparkSession.createDataFrame([], _LOG_SCHEMA))
+            out["shapes_orphan"] = M.Repaired(orphan, no_log)
             shapes = kept
-        if "SHP-003" in on:
-            out["shapes"] = M.shape_point_dedup(shapes)
-        elif "SHP-001" in on:
-            out["shapes"] = M.Repaired(shapes, shapes.sparkSession.createDataFrame([], _LOG_SCHEMA))
+        if on & {"SHP-001", "SHP-003"}:
+            out["shapes"] = M.Repaired(shapes, dedup_log)
         return out
 
     def log(self) -> DataFrame:

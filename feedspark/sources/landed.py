@@ -77,6 +77,18 @@ def member_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in LANDING_COLUMNS and c not in CHECK_COLUMNS and not c.startswith("_")]
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a landing that arrives in fewer input splits than the session
+    has cores (e.g. one large Parquet row group) over all cores, hashing on
+    src_line.  The hash partitioning also satisfies the line deduplication,
+    so it costs no extra exchange there.  Landings made of many files, the
+    normal case on a cluster, are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "src_line")
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per line: copies of a retried landing count once."""
     return df.dropDuplicates(LINE_KEY)
@@ -121,7 +133,7 @@ class LandedFeeds:
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            df = self.reader(self.spark, self.feed_dir, table)
+            df = spread_small_scan(self.reader(self.spark, self.feed_dir, table))
             if self.feeds is not None:
                 df = only_feeds(df, self.feeds)
             self._raw[table] = df
@@ -133,8 +145,11 @@ class LandedFeeds:
         return LandedFeeds(self.spark, self.feed_dir, feeds, self.reader)
 
     def current(self) -> "LandedFeeds":
-        """The same tables limited to each operator's current feed."""
-        return self.restricted(self.current_feeds())
+        """The same tables limited to each operator's current feed.  The feed
+        list (one row per operator) is materialised once, so every table's
+        semi-join reads it instead of re-deriving it from all tables."""
+        from feedspark.plans.storage import cut_lineage
+        return self.restricted(cut_lineage(self.current_feeds()))
 
     def lines(self, table: str) -> DataFrame:
         if table not in self._lines:
