@@ -1,7 +1,8 @@
 """Silver: typed, trimmed and keyed feed tables.
 
-Each function takes a table's lines (copies may still be present) and
-returns its standardised form.  Keyed tables keep, per feed and trimmed key,
+Keyed tables accept lines with copies still present; the unkeyed ones
+(stop_times, calendar_dates, shapes) take distinct lines.  Each returns the
+table's standardised form.  Keyed tables keep, per feed and trimmed key,
 the line with the smallest src_line; this is a ``min_by`` aggregate, so the
 choice is made with map-side partial aggregation and stays balanced even
 when one key (say a blank id) repeats on a large share of lines.  Tables
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedspark.functions import feed_date, num, or_empty, secs, strip, strip_or_empty, whole
 from feedspark.functions.calendar import WEEKDAYS
-from feedspark.sources.landed import FEED_KEY, distinct_lines
+from feedspark.sources.landed import FEED_KEY
 
 SILVER_TABLES = (
     "agency", "stops", "routes", "trips", "stop_times", "calendar", "calendar_dates", "shapes",
@@ -90,7 +91,8 @@ def silver_trips(lines: DataFrame) -> DataFrame:
 
 
 def silver_stop_times(lines: DataFrame) -> DataFrame:
-    st = distinct_lines(lines)
+    """One row per distinct line; ``lines`` must already be distinct."""
+    st = lines
     arr, dep = strip("arrival_time"), strip("departure_time")
     return st.select(
         *FEED_KEY, "src_line",
@@ -115,7 +117,8 @@ def silver_calendar(lines: DataFrame) -> DataFrame:
 
 
 def silver_calendar_dates(lines: DataFrame) -> DataFrame:
-    cd = distinct_lines(lines)
+    """One row per distinct line; ``lines`` must already be distinct."""
+    cd = lines
     return cd.select(
         *FEED_KEY, "src_line",
         strip_or_empty("service_id").alias("service_id"),
@@ -125,7 +128,8 @@ def silver_calendar_dates(lines: DataFrame) -> DataFrame:
 
 
 def silver_shapes(lines: DataFrame) -> DataFrame:
-    sh = distinct_lines(lines)
+    """One row per distinct line; ``lines`` must already be distinct."""
+    sh = lines
     return sh.select(
         *FEED_KEY, "src_line",
         strip_or_empty("shape_id").alias("shape_id"),

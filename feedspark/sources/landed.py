@@ -145,11 +145,15 @@ class LandedFeeds:
         return LandedFeeds(self.spark, self.feed_dir, feeds, self.reader)
 
     def current(self) -> "LandedFeeds":
-        """The same tables limited to each operator's current feed.  The feed
-        list (one row per operator) is materialised once, so every table's
-        semi-join reads it instead of re-deriving it from all tables."""
-        from feedspark.plans.storage import cut_lineage
-        return self.restricted(cut_lineage(self.current_feeds()))
+        """The same tables limited to each operator's current feed.
+
+        The feed list has one row per operator (catalog-sized, like a
+        partition listing), so it is computed once and handed to every
+        table's semi-join as a small local relation: every later join
+        broadcasts it and no table re-derives it."""
+        listing = self.current_feeds().collect()
+        feeds = self.spark.createDataFrame(listing, "operator string, ingestion_date date")
+        return self.restricted(feeds)
 
     def lines(self, table: str) -> DataFrame:
         if table not in self._lines:
