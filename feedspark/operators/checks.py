@@ -59,7 +59,8 @@ def _key_match(child: DataFrame, parent: DataFrame, child_col: str, parent_col:
 def _presence(child: DataFrame, parents: Iterable[DataFrame], name: str) -> DataFrame:
     """Left-join a boolean ``name``: the feed has lines in some parent table."""
     feeds = reduce(DataFrame.unionByName, [feeds_of(p) for p in parents]).distinct()
-    return child.join(feeds.withColumn(name, F.lit(True)), FEED_KEY, "left")
+    # One row per feed: broadcast, never a shuffle on the few feed keys.
+    return child.join(F.broadcast(feeds.withColumn(name, F.lit(True))), FEED_KEY, "left")
 
 
 def _missing(name: str) -> Column:

@@ -148,8 +148,10 @@ def route_timetable_grid(trips: DataFrame, stop_times: DataFrame, stops: DataFra
         F.min_by("trip_id", F.struct(-F.col("_n"), F.col("trip_id"))).alias("_ref")
     )
     seq0 = F.coalesce(F.col("stop_sequence"), F.lit(0))
+    # Keyed on the trip itself: one small row per route and direction, so
+    # the semi-join broadcasts instead of shuffling stop times by route.
     ref_rows = (
-        st_t.join(ref, group).where(F.col("trip_id") == F.col("_ref"))
+        st_t.join(ref.withColumnRenamed("_ref", "trip_id"), [*group, "trip_id"], "left_semi")
         .select(*group, "stop_id", seq0.alias("_seq"), "src_line")
     )
     first_per_stop = ref_rows.groupBy(*group, "stop_id").agg(F.min(F.struct("_seq", "src_line")).alias("_first"))

@@ -82,7 +82,7 @@ def silver_trips(lines: DataFrame) -> DataFrame:
         .agg(F.max(F.col("direction_id").isNotNull()).alias("_has_direction"))
         .where(~F.col("_has_direction"))
     )
-    out = picked.join(without_direction, FEED_KEY, "left")
+    out = picked.join(F.broadcast(without_direction), FEED_KEY, "left")
     return out.select(
         *FEED_KEY, "trip_id", "route_id", "service_id", "trip_headsign",
         F.when(F.col("_has_direction").isNotNull(), F.lit(0)).otherwise(F.col("direction_id")).alias("direction_id"),

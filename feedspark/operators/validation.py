@@ -29,7 +29,7 @@ from feedspark.operators.rules import (
     WARNING,
     CustomRule,
 )
-from feedspark.sources.landed import FEED_KEY, LINE_KEY, TABLES, LandedFeeds, member_columns
+from feedspark.sources.landed import FEED_KEY, LINE_KEY, TABLES, LandedFeeds, member_columns, only_feeds
 
 # Which rules check which table's lines.
 TABLE_RULES: dict[str, tuple[str, ...]] = {
@@ -297,7 +297,7 @@ def quality_metrics(checked: CheckedFeeds) -> DataFrame:
 
 
 def violation_breakdown(checked: CheckedFeeds, current: DataFrame) -> DataFrame:
-    v = checked.violations().join(current, FEED_KEY, "left_semi")
+    v = only_feeds(checked.violations(), current)
     return v.groupBy("table_name", "severity").agg(
         F.count(F.lit(1)).alias("violations"),
         F.count_distinct(*LINE_KEY).alias("lines"),
@@ -307,7 +307,7 @@ def violation_breakdown(checked: CheckedFeeds, current: DataFrame) -> DataFrame:
 
 def validation_issues_lookup(checked: CheckedFeeds, current: DataFrame, rule_code: str | None = None,
                              severity: str | None = None, limit: int = 100) -> DataFrame:
-    q = checked.quarantine().join(current, FEED_KEY, "left_semi")
+    q = only_feeds(checked.quarantine(), current)
     if rule_code is not None:
         q = q.where(F.col("rule_code") == rule_code)
     if severity is not None:

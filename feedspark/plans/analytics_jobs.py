@@ -55,14 +55,21 @@ class SilverFeeds:
         return G.route_summary(self.table("routes"), self.table("trips"), self.table("stop_times"),
                                self.table("calendar"), self.table("agency"))
 
+    def stop_times_with_trip(self) -> DataFrame:
+        """Stop times with their trip's route, service and direction: the part
+        of the enriched table that stop and headway figures read (no route or
+        stop join)."""
+        t = self.table("trips").select("operator", "ingestion_date", "trip_id", "route_id", "service_id", "direction_id")
+        return self.table("stop_times").join(t, ["operator", "ingestion_date", "trip_id"], "left")
+
     def stop_activity(self) -> DataFrame:
-        return G.stop_activity(self.table("stops"), self.table("enriched_stop_times"))
+        return G.stop_activity(self.table("stops"), self.stop_times_with_trip())
 
     def operator_summary(self) -> DataFrame:
         return G.operator_summary(self.table("agency"), self.table("routes"), self.table("trips"), self.table("calendar"))
 
     def headway_analysis(self) -> DataFrame:
-        return G.headway_analysis(self.table("enriched_stop_times"))
+        return G.headway_analysis(self.stop_times_with_trip())
 
     def calendar_coverage(self) -> DataFrame:
         return G.calendar_coverage(self.table("calendar"))

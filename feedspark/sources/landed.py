@@ -77,6 +77,10 @@ def member_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in LANDING_COLUMNS and c not in CHECK_COLUMNS and not c.startswith("_")]
 
 
+# Below this estimated size a single-split landing is read as it is.
+SPREAD_MIN_BYTES = 4 << 20
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a landing that arrives in fewer input splits than the session
     has cores (e.g. one large Parquet row group) over all cores, hashing on
@@ -86,6 +90,9 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < SPREAD_MIN_BYTES:
+        return df
     return df.repartition(cores, "src_line")
 
 
@@ -108,8 +115,10 @@ def current_feeds(*dfs: DataFrame) -> DataFrame:
 
 
 def only_feeds(df: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Rows of df belonging to the given feeds (semi-join on the feed key)."""
-    return df.join(feeds, FEED_KEY, "left_semi")
+    """Rows of df belonging to the given feeds.  A feed list has one row per
+    (operator, version) -- catalog-sized -- so it is always broadcast: a
+    shuffle on the few distinct feed keys would put whole feeds in one task."""
+    return df.join(F.broadcast(feeds), FEED_KEY, "left_semi")
 
 
 def line_key_cols(prefix: str = "") -> list[Column]:
