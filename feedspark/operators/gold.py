@@ -7,7 +7,7 @@ current feed of each operator); every join stays within a feed by joining on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedspark.functions import active_days, hour_text, whole
@@ -117,24 +117,32 @@ def headway_analysis(enriched: DataFrame) -> DataFrame:
 
     Gaps are taken between successive departures at one stop and only
     positive gaps count, so only the distinct departure seconds of each
-    (route, direction, stop) matter: their positive gaps sum to max - min and
-    number distinct - 1.  The rows are therefore first reduced to distinct
-    seconds (a partial aggregate, bounded by the seconds in a service day per
-    stop), and only that bounded set is ordered by a window for the shortest
-    and longest gap.  No group grows with the number of trips.
+    (route, direction, stop) matter: their positive gaps are the differences
+    of the sorted distinct seconds, which sum to max - min.  The rows are
+    reduced to that set by a partial aggregate (``collect_set``, merged
+    map-side), bounded by the seconds of a service day whatever the number
+    of trips; gaps are then array arithmetic, with no window and no second
+    shuffle of the stop times.
     """
     stop_key = [*FEED_KEY, "route_id", "direction_id", "stop_id"]
     times = (
         enriched.where(F.col("route_id").isNotNull() & F.col("stop_id").isNotNull() & F.col("departure_secs").isNotNull())
         .select(*FEED_KEY, "route_id", F.coalesce("direction_id", F.lit(0)).alias("direction_id"), "stop_id",
                 F.col("departure_secs").alias("t"))
-        .distinct()
     )
-    w = Window.partitionBy(*stop_key).orderBy("t")
-    gaps = times.withColumn("gap", F.col("t") - F.lag("t").over(w)).where(F.col("gap") > 0)
-    per_route = gaps.groupBy(*FEED_KEY, "route_id", "direction_id").agg(
-        F.sum("gap").alias("gap_sum"), F.count(F.lit(1)).alias("gap_count"),
-        F.min("gap").alias("gap_min"), F.max("gap").alias("gap_max"),
+    per_stop = times.groupBy(*stop_key).agg(F.array_sort(F.collect_set("t")).alias("ts"))
+    n = F.size("ts")
+    gaps = F.zip_with(F.slice("ts", 2, n), F.slice("ts", 1, n - 1), lambda later, earlier: later - earlier)
+    per_stop = per_stop.where(n > 1).select(
+        *stop_key,
+        (F.element_at("ts", -1) - F.element_at("ts", 1)).alias("gap_sum"),
+        (n - 1).alias("gap_count"),
+        F.array_min(gaps).alias("gap_min"),
+        F.array_max(gaps).alias("gap_max"),
+    )
+    per_route = per_stop.groupBy(*FEED_KEY, "route_id", "direction_id").agg(
+        F.sum("gap_sum").alias("gap_sum"), F.sum("gap_count").alias("gap_count"),
+        F.min("gap_min").alias("gap_min"), F.max("gap_max").alias("gap_max"),
     )
     return per_route.select(
         "operator", "route_id", F.col("direction_id").cast("int").alias("direction_id"),
