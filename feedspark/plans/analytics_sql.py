@@ -159,3 +159,37 @@ SILVER_STOPS_SQL = f"with {SILVER_CTES} select * from s_stops"
 SILVER_STOP_TIMES_SQL = f"with {SILVER_CTES} select * from s_stop_times"
 SILVER_TRIPS_SQL = f"with {SILVER_CTES} select * from s_trips"
 SILVER_CALENDAR_SQL = f"with {SILVER_CTES} select operator, ingestion_date, service_id, {', '.join(_DAYS)}, start_date, end_date, src_line from s_calendar"
+
+OPERATOR_SUMMARY_SQL = f"""
+with {SILVER_CTES},
+ra as (select operator, ingestion_date, agency_id, count(*) n from c_routes group by all),
+tr as (select t.operator, t.ingestion_date, r.agency_id, t.service_id from c_trips t
+       join c_routes r on r.operator = t.operator and r.ingestion_date = t.ingestion_date and r.route_id = t.route_id),
+ta as (select operator, ingestion_date, agency_id, count(*) n from tr group by all),
+da as (select x.operator, x.ingestion_date, x.agency_id, sum(a.active_days) n
+       from (select distinct operator, ingestion_date, agency_id, service_id from tr) x
+       join c_active a on a.operator = x.operator and a.ingestion_date = x.ingestion_date and a.service_id = x.service_id
+       group by all)
+select g.operator, g.agency_id, g.agency_name, cast(coalesce(ra.n, 0) as bigint) total_routes,
+       cast(coalesce(ta.n, 0) as bigint) total_trips, cast(coalesce(da.n, 0) as bigint) service_days
+from c_agency g
+left join ra on ra.operator = g.operator and ra.ingestion_date = g.ingestion_date and ra.agency_id = g.agency_id
+left join ta on ta.operator = g.operator and ta.ingestion_date = g.ingestion_date and ta.agency_id = g.agency_id
+left join da on da.operator = g.operator and da.ingestion_date = g.ingestion_date and da.agency_id = g.agency_id
+"""
+
+ROUTE_SCHEDULE_TIMES_SQL = f"""
+with {SILVER_CTES},
+hm as (select e.operator, e.ingestion_date, e.route_id, e.departure_time, e.src_line,
+              try_cast(trim(split_part(e.departure_time, ':', 1)) as bigint) * 3600
+              + try_cast(trim(split_part(e.departure_time, ':', 2)) as bigint) * 60 as v
+       from c_enriched e
+       where e.route_id is not null and len(string_split(e.departure_time, ':')) >= 2
+         and regexp_full_match(trim(split_part(e.departure_time, ':', 1)), '[+-]?\\d+')
+         and regexp_full_match(trim(split_part(e.departure_time, ':', 2)), '[+-]?\\d+'))
+select operator, route_id, arg_min(departure_time, (v, src_line)) first_departure,
+       arg_max(departure_time, (v, -src_line)) last_departure
+from hm where exists (select 1 from c_routes r where r.operator = hm.operator and r.ingestion_date = hm.ingestion_date
+                       and r.route_id = hm.route_id)
+group by operator, route_id
+"""

@@ -24,9 +24,20 @@ CASES = [
     (A.silver_stop_times, AS.SILVER_STOP_TIMES_SQL),
     (A.silver_trips, AS.SILVER_TRIPS_SQL),
     (A.silver_calendar, AS.SILVER_CALENDAR_SQL),
+    (A.operator_summary, AS.OPERATOR_SUMMARY_SQL),
+    (VJ.validation_summary, VS.VALIDATION_SUMMARY_SQL),
+    (VJ.table_row_counts, VS.TABLE_ROW_COUNTS_SQL),
 ]
 
 
+def route_schedule_times(spark, feed_dir):
+    df = A.route_schedule_enriched(spark, feed_dir)
+    return df.select("operator", "route_id", "first_departure", "last_departure").where("first_departure is not null")
+
+
+CASES.append((route_schedule_times, AS.ROUTE_SCHEDULE_TIMES_SQL))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, data_root, folder, job, sql):
