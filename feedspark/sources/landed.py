@@ -132,26 +132,32 @@ class LandedFeeds:
     the scan and the deduplicating exchange.
     """
 
-    def __init__(self, spark: SparkSession, feed_dir: str, feeds: DataFrame | None = None, reader=None):
+    def __init__(self, spark: SparkSession, feed_dir: str, feeds: DataFrame | None = None, reader=None,
+                 prefilter: Column | None = None):
         self.spark = spark
         self.feed_dir = feed_dir
         self.feeds = feeds
         self.reader = reader or read_table
+        self.prefilter = prefilter
         self._raw: dict[str, DataFrame] = {}
         self._lines: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
-            df = spread_small_scan(self.reader(self.spark, self.feed_dir, table))
+            df = self.reader(self.spark, self.feed_dir, table)
+            if self.prefilter is not None:
+                df = df.where(self.prefilter)
+            df = spread_small_scan(df)
             if self.feeds is not None:
                 df = only_feeds(df, self.feeds)
             self._raw[table] = df
         return self._raw[table]
 
-    def restricted(self, feeds: DataFrame) -> "LandedFeeds":
-        """The same tables limited to the given feeds (a semi-join on the
-        feed key, which adaptive execution turns into a broadcast)."""
-        return LandedFeeds(self.spark, self.feed_dir, feeds, self.reader)
+    def restricted(self, feeds: DataFrame, prefilter: Column | None = None) -> "LandedFeeds":
+        """The same tables limited to the given feeds (a broadcast semi-join
+        on the feed key), optionally after a coarser filter that the scan can
+        push down."""
+        return LandedFeeds(self.spark, self.feed_dir, feeds, self.reader, prefilter)
 
     def current(self) -> "LandedFeeds":
         """The same tables limited to each operator's current feed.
@@ -162,7 +168,12 @@ class LandedFeeds:
         broadcasts it and no table re-derives it."""
         listing = self.current_feeds().collect()
         feeds = self.spark.createDataFrame(listing, "operator string, ingestion_date date")
-        return self.restricted(feeds)
+        # The operator and date sets also go to the scan as IN filters:
+        # pushed to Parquet, and partition pruning on a partitioned landing.
+        operators = sorted({r.operator for r in listing})
+        dates = sorted({r.ingestion_date for r in listing})
+        prefilter = F.col("operator").isin(operators) & F.col("ingestion_date").isin(dates)
+        return self.restricted(feeds, prefilter)
 
     def lines(self, table: str) -> DataFrame:
         if table not in self._lines:
