@@ -137,48 +137,49 @@ def route_timetable_grid(trips: DataFrame, stop_times: DataFrame, stops: DataFra
     The reference trip is the trip with most stop times (ties to the
     smallest id); its stops, in sequence order and first per stop_id, are the
     rows.  Trips are the columns, ordered by departure at the first row.
-    The output has one row per grid cell, so its size is the grid's."""
+
+    Stop times are grouped once per trip into a small sorted array (bounded
+    by the trip's length), from which each trip gets a map sequence ->
+    departure.  The route's stop rows (one small array per route and
+    direction, broadcast) are exploded on every trip row, and each cell is a
+    map lookup: the grid is generated without joining stop rows to trips or
+    cells to the grid."""
     group = [*FEED_KEY, "route_id", "direction_id"]
     t = trips.select(*FEED_KEY, "trip_id", "route_id", F.coalesce("direction_id", F.lit(0)).alias("direction_id"))
-    st = stop_times.select(*FEED_KEY, "trip_id", "stop_id", "stop_sequence", "departure_time", "src_line")
-    st_t = st.join(t, [*FEED_KEY, "trip_id"])
-    counts = st_t.groupBy(*group, "trip_id").agg(F.count(F.lit(1)).alias("_n"))
-    # Reference trip: most rows, ties to the smallest trip_id (an aggregate).
-    ref = counts.groupBy(*group).agg(
-        F.min_by("trip_id", F.struct(-F.col("_n"), F.col("trip_id"))).alias("_ref")
-    )
-    seq0 = F.coalesce(F.col("stop_sequence"), F.lit(0))
-    # Keyed on the trip itself: one small row per route and direction, so
-    # the semi-join broadcasts instead of shuffling stop times by route.
-    ref_rows = (
-        st_t.join(ref.withColumnRenamed("_ref", "trip_id"), [*group, "trip_id"], "left_semi")
-        .select(*group, "stop_id", seq0.alias("_seq"), "src_line")
-    )
-    first_per_stop = ref_rows.groupBy(*group, "stop_id").agg(F.min(F.struct("_seq", "src_line")).alias("_first"))
-    by_seq = Window.partitionBy(*group).orderBy(F.col("_first._seq"), F.col("_first.src_line"))
-    stop_rows = first_per_stop.select(
-        *group, "stop_id", F.col("_first._seq").alias("_seq"),
-        F.row_number().over(by_seq).alias("stop_row"),
+    rows = (
+        stop_times.select(*FEED_KEY, "trip_id", "stop_id", F.coalesce("stop_sequence", F.lit(0)).alias("s"),
+                          "src_line", "departure_time")
+        .join(t, [*FEED_KEY, "trip_id"])
+        .groupBy(*group, "trip_id")
+        .agg(F.array_sort(F.collect_list(F.struct("s", "src_line", "stop_id", "departure_time"))).alias("rows"))
     )
-    first_seq = stop_rows.where(F.col("stop_row") == 1).select(*group, F.col("_seq").alias("_first_seq"))
-    # Departure of each trip at each sequence (first line when repeated).
-    cells = (
-        st_t.select(*group, "trip_id", seq0.alias("_seq"), "departure_time", "src_line")
-        .groupBy(*group, "trip_id", "_seq")
-        .agg(F.min_by("departure_time", "src_line").alias("departure_time"))
+    # First line per sequence (the array is sorted by sequence, then src_line).
+    first_per_seq = F.filter("rows", lambda x, i: (i == 0) | (F.element_at("rows", i)["s"] != x["s"]))
+    per_trip = rows.select(
+        *group, "trip_id", F.size("rows").alias("_n"), "rows",
+        F.map_from_entries(F.transform(first_per_seq, lambda x: F.struct(x["s"], x["departure_time"]))).alias("cells"),
     )
-    trip_order = (
-        t.join(first_seq, group)
-        .join(cells.withColumnRenamed("_seq", "_first_seq"), [*group, "trip_id", "_first_seq"], "left")
-        .select(*group, "trip_id", hm_secs("departure_time").alias("_hm"))
+    # Reference trip per route and direction, and its stop rows.
+    ref = per_trip.groupBy(*group).agg(
+        F.min_by("rows", F.struct(-F.col("_n"), F.col("trip_id"))).alias("ref_rows"))
+    first_per_stop = F.filter(
+        "ref_rows",
+        lambda x, i: ~F.exists(F.slice("ref_rows", 1, i), lambda y: y["stop_id"].eqNullSafe(x["stop_id"])))
+    stop_rows = F.transform(first_per_stop, lambda x, i: F.struct(
+        (i + 1).alias("stop_row"), x["stop_id"].alias("stop_id"), x["s"].alias("seq")))
+    layout = ref.select(*group, stop_rows.alias("stop_rows")).withColumn("first_seq", F.col("stop_rows")[0]["seq"])
+    columns = (
+        t.join(per_trip.select(*FEED_KEY, "trip_id", "cells"), [*FEED_KEY, "trip_id"], "left")
+        .join(F.broadcast(layout), group)
+        .withColumn("_hm", hm_secs(F.try_element_at("cells", F.col("first_seq"))))
     )
     by_time = Window.partitionBy(*group).orderBy(F.col("_hm").asc_nulls_last(), F.col("trip_id"))
-    trip_cols = trip_order.withColumn("trip_num", F.row_number().over(by_time))
-    names = stops.select(*FEED_KEY, "stop_id", "stop_name")
     grid = (
-        stop_rows.join(trip_cols.drop("_hm"), group)
-        .join(cells, [*group, "trip_id", "_seq"], "left")
-        .join(names, [*FEED_KEY, "stop_id"], "left")
+        columns.withColumn("trip_num", F.row_number().over(by_time))
+        .select(*group, "trip_id", "trip_num", "cells", F.explode("stop_rows").alias("r"))
+        .select(*group, "trip_id", "trip_num", "r.stop_row", "r.stop_id",
+                F.try_element_at("cells", F.col("r.seq")).alias("departure_time"))
+        .join(F.broadcast(stops.select(*FEED_KEY, "stop_id", "stop_name")), [*FEED_KEY, "stop_id"], "left")
     )
     name = F.when(F.coalesce(F.col("stop_name"), F.lit("")) == "", F.col("stop_id")).otherwise(F.col("stop_name"))
     cell = F.when(F.coalesce(F.col("departure_time"), F.lit("")) != "", hh_mm("departure_time"))
