@@ -196,3 +196,11 @@ def latest_feed_snapshot(raw: Iterable[DataFrame]) -> DataFrame:
         "operator", F.col("cur.ingestion_date").alias("ingestion_date"), F.col("cur.landed").alias("landed_at"),
         F.col("versions").cast("bigint"), F.coalesce("late", F.lit(False)).alias("late"),
     )
+
+
+def null_mask(lines: DataFrame, n: int = 100) -> DataFrame:
+    """For the first n lines in file order, whether each member column is null."""
+    from feedspark.sources.landed import member_columns
+
+    first = lines.orderBy(*LINE_KEY).limit(n)
+    return first.select(*LINE_KEY, *[F.col(c).isNull().alias(c) for c in member_columns(lines)])

@@ -227,3 +227,19 @@ def busiest_stops(activity: DataFrame, n: int = 10) -> DataFrame:
 
 def operator_list(agency: DataFrame) -> DataFrame:
     return agency.select("operator", "agency_id", "agency_name", "agency_url")
+
+
+def route_days_label(trips: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per route and direction: the weekdays any of its trips' services run
+    (two-letter codes) and the printed days label above its timetable."""
+    from feedspark.functions.timefmt import days_label, weekday_codes
+
+    services = trips.select(*FEED_KEY, "route_id", F.coalesce("direction_id", F.lit(0)).alias("direction_id"),
+                            "service_id").distinct()
+    days = (
+        services.join(calendar, [*FEED_KEY, "service_id"], "left")
+        .groupBy("operator", "route_id", "direction_id")
+        .agg(*[F.coalesce(F.max(F.col(d) >= 1), F.lit(False)).alias(d) for d in WEEKDAYS])
+    )
+    return days.select("operator", "route_id", F.col("direction_id").cast("int").alias("direction_id"),
+                       weekday_codes().alias("days"), days_label().alias("days_label"))

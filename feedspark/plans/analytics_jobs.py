@@ -237,3 +237,9 @@ def validated_route_summary(spark: SparkSession, feed_dir: str, as_of=None) -> D
     rule: landing tables -> validation -> silver -> gold in one plan."""
     current = LandedFeeds(spark, feed_dir).current()
     return SilverFeeds(current, CheckedFeeds(current, as_of=as_of)).route_summary()
+
+
+def route_days_label(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Weekday codes and printed days label of every current route and direction."""
+    s = current_feeds(spark, feed_dir)
+    return R.route_days_label(s.table("trips"), s.table("calendar"))

@@ -342,3 +342,8 @@ def latest_monitoring_record(spark: SparkSession, feed_dir: str) -> DataFrame:
 def monitoring_history(spark: SparkSession, feed_dir: str, n: int = 30) -> DataFrame:
     """The last n monitored feed versions in time order."""
     return N.monitoring_history(_metrics(spark, feed_dir), n)
+
+
+def null_mask(spark: SparkSession, feed_dir: str, table: str = "stops", n: int = 100) -> DataFrame:
+    """Null pattern of the first n lines of a landed table, for the data explorer."""
+    return X.null_mask(LandedFeeds(spark, feed_dir).lines(table), n)

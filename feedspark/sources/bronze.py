@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from feedspark.sources.landed import FEED_KEY, MEMBER_COLUMNS, distinct_lines, table_path
+from feedspark.sources.landed import FEED_KEY, MEMBER_COLUMNS, distinct_lines, table_path, with_member_columns
 
 log = logging.getLogger(__name__)
 
@@ -96,3 +96,25 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     export, and return what was written read back as text."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+
+
+def read_member_csv(spark: SparkSession, path: str, table: str, operator: str, ingestion_date,
+                    ingestion_timestamp) -> DataFrame:
+    """One feed member published as CSV text (header line first), read with
+    the declared all-text schema and landing columns added.  src_line is the
+    line number in the file (header = 1), assigned in file order by a
+    distributed zipWithIndex; empty fields read as empty text, not null."""
+    members = MEMBER_COLUMNS[table]
+    # No inference: every column is read as text.  The CSV reader returns
+    # empty fields as null; a column the header names is text, so its empty
+    # fields become empty strings again, while a column the header lacks
+    # stays null.
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = with_member_columns(raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in raw.columns]), table)
+    schema = StructType([*raw.schema.fields, StructField("src_line", LongType())])
+    numbered = spark.createDataFrame(raw.rdd.zipWithIndex().map(lambda r: (*r[0], r[1] + 2)), schema)
+    return numbered.select(
+        *members,
+        F.lit(operator).alias("operator"), F.lit(ingestion_date).cast("date").alias("ingestion_date"),
+        F.lit(ingestion_timestamp).cast("timestamp").alias("ingestion_timestamp"), "src_line",
+    )

@@ -86,3 +86,36 @@ def test_tenths_half_even_is_exact(spark):
         exact = Fraction(n, d)
         want = round(exact)  # Python rounds a Fraction half to even, exactly
         assert g == want / 10
+
+
+def test_time_helpers(spark):
+    from feedspark.functions.timefmt import normalise_time, past_midnight, wrap_time
+    df = one_column(spark, ["8:5:3", "25:10:00", "12:60:00", "-1:00:00", "TBC", None])
+    rows = df.select(normalise_time("x"), past_midnight("x"), wrap_time("x")).collect()
+    assert [r[0] for r in rows] == ["08:05:03", "25:10:00", None, None, None, None]
+    assert [r[1] for r in rows] == [False, True, False, False, False, False]
+    assert [tuple(r[2]) for r in rows] == [("8:5:3", False), ("01:10:00", True), ("12:60:00", False),
+                                           ("-1:00:00", False), ("TBC", False), (None, False)]
+
+
+def test_labels_and_names(spark):
+    from feedspark.functions.timefmt import days_label, name_and_place, weekday_codes
+    flags = [(1, 1, 1, 1, 1, 0, 0), (0, 0, 0, 0, 0, 1, 1), (0, 0, 0, 0, 0, 0, 1), (1, 0, 1, 0, 0, 0, 0),
+             (0, 0, 0, 0, 0, 0, 0), (1, 1, 1, 1, 1, 1, 1)]
+    df = spark.createDataFrame(flags, "monday int, tuesday int, wednesday int, thursday int, friday int, saturday int, sunday int")
+    got = df.select(days_label(), weekday_codes()).collect()
+    assert [r[0] for r in got] == ["Monday – Friday", "Saturday – Sunday", "Sunday only", "Monday, Wednesday", "—",
+                                   "Monday – Sunday"]
+    assert got[3][1] == ["Mo", "We"]
+    names = one_column(spark, ["Main Street, Dunmore", "Quay", " A , B, C "]).select(name_and_place("x")).collect()
+    assert [tuple(r[0]) for r in names] == [("Main Street", "Dunmore"), ("Quay", "Quay"), ("A", "B, C")]
+
+
+def test_service_date_helpers(spark):
+    import math
+    from feedspark.functions.timefmt import days_until, ends_within, iso_week
+    df = spark.createDataFrame([(dt.date(2026, 12, 20),), (None,), (dt.date(2026, 12, 16),)], "d date")
+    got = df.select(days_until("d", dt.date(2026, 12, 15)), ends_within("d", dt.date(2026, 12, 15)), iso_week("d")).collect()
+    assert got[0][0] == 5 and math.isinf(got[1][0]) and got[2][0] == 1
+    assert [r[1] for r in got] == [True, True, True]
+    assert got[0][2] == 51

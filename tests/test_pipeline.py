@@ -97,3 +97,18 @@ def test_streams_equal_batch_and_survive_restart(spark, data_root):
     refresh = IncrementalRouteSummary(spark, feed_dir, lake)
     got = rows(refresh.run(max_files_per_trigger=2))
     assert_same_rows(got, rows(A.validated_route_summary(spark, feed_dir)))
+
+
+def test_member_csv_reads_text_and_line_numbers(spark):
+    from feedspark.sources.bronze import read_member_csv
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "stops.txt")
+    # Made-up member text for the test: an empty field, a quoted comma, a missing optional column.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("stop_id,stop_name,stop_lat,stop_lon\n")
+        fh.write('S1,"Main St, Dunmore",53.1,-6.2\n')
+        fh.write("S2,,53.2,-6.3\n")
+        fh.write(" S3 ,Dún Laoghaire,53.3,-6.1\n")
+    df = read_member_csv(spark, path, "stops", "op_a", "2026-12-01", "2026-12-01 03:00:00")
+    got = sorted((r.src_line, r.stop_id, r.stop_name, r.stop_code) for r in df.collect())
+    assert got == [(2, "S1", "Main St, Dunmore", None), (3, "S2", "", None), (4, " S3 ", "Dún Laoghaire", None)]
