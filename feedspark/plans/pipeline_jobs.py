@@ -321,3 +321,33 @@ def write_monitoring(spark: SparkSession, feeds: LandedFeeds, checked: V.Checked
 
 def run_time() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
+
+
+# ------------------------------------------------------------ lake reads
+
+LAKE_TABLES = {
+    "violations": "validation/violations", "quarantine": "validation/quarantine", "validated": "validation/validated",
+    "validation_summary": "validation/summary", "column_profile": "profile/column_profile",
+    "table_row_counts": "profile/table_row_counts", "remediation_log": "remediation/log",
+    "quality_metrics": "monitoring/quality_metrics", "alerts": "monitoring/alerts", "manifest": "bronze_manifest",
+    **{t: f"gold/{t}" for t in G.GOLD_TABLES},
+}
+
+
+def lake_table(spark: SparkSession, name: str, lake_dir: str | None = None) -> DataFrame:
+    """A table the full run wrote (gold tables, validation products, profile,
+    remediation log, monitoring series and alerts) read back by name."""
+    return spark.read.parquet(f"{lake_root(spark, lake_dir)}/{LAKE_TABLES[name]}")
+
+
+def load_gold_tables(spark: SparkSession, lake_dir: str | None = None) -> dict[str, DataFrame]:
+    """Every gold table present in the lake, by name."""
+    lake = lake_root(spark, lake_dir)
+    return {t: spark.read.parquet(f"{lake}/gold/{t}") for t in G.GOLD_TABLES if _exists(spark, f"{lake}/gold/{t}")}
+
+
+def profile_of(spark: SparkSession, table: str, lake_dir: str | None = None) -> DataFrame:
+    """The written column profile of one table, latest feed version of each operator."""
+    prof = lake_table(spark, "column_profile", lake_dir).where(F.col("table_name") == table)
+    latest = prof.groupBy("operator").agg(F.max("ingestion_date").alias("ingestion_date"))
+    return prof.join(F.broadcast(latest), ["operator", "ingestion_date"], "left_semi")

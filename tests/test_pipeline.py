@@ -72,6 +72,10 @@ def test_full_run_writes_every_layer(spark, data_root):
     assert steps == {"landing", "validation", "silver", "gold", "profile", "remediation", "monitoring"}
     for sub in ("bronze", "checked", "validation", "silver", "gold", "gold_csv", "profile", "remediation", "monitoring"):
         assert os.path.isdir(os.path.join(lake, sub)), sub
+    assert set(PJ.load_gold_tables(spark, lake)) == {"route_summary", "stop_activity", "operator_summary",
+                                                     "headway_analysis", "calendar_coverage", "hourly_departures"}
+    assert PJ.lake_table(spark, "violations", lake).count() == VJ.feed_validation(spark, feed_dir).count()
+    assert PJ.profile_of(spark, "stops", lake).count() > 0
 
 
 def test_rule_config_switches_rules(spark, data_root):
