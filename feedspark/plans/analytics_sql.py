@@ -193,3 +193,27 @@ from hm where exists (select 1 from c_routes r where r.operator = hm.operator an
                        and r.route_id = hm.route_id)
 group by operator, route_id
 """
+
+SILVER_AGENCY_SQL = f"with {SILVER_CTES} select * from s_agency"
+SILVER_ROUTES_SQL = f"with {SILVER_CTES} select * from s_routes"
+SILVER_CALENDAR_DATES_SQL = f"""
+select operator, ingestion_date, src_line, coalesce({_strip('service_id')}, '') service_id, {_date('date')} date,
+       {_whole('exception_type')} exception_type
+from (select distinct on (operator, ingestion_date, src_line) * from calendar_dates)
+"""
+SILVER_SHAPES_SQL = f"""
+select operator, ingestion_date, src_line, coalesce({_strip('shape_id')}, '') shape_id,
+       cast({_num('shape_pt_lat')} as float) shape_pt_lat, cast({_num('shape_pt_lon')} as float) shape_pt_lon,
+       {_whole('shape_pt_sequence')} shape_pt_sequence
+from (select distinct on (operator, ingestion_date, src_line) * from shapes)
+"""
+ENRICHED_STOP_TIMES_SQL = f"""
+with {SILVER_CTES}
+select st.operator, st.ingestion_date, st.src_line, st.trip_id, st.stop_id, st.stop_sequence, st.arrival_time,
+       st.departure_time, st.arrival_secs, st.departure_secs, t.route_id, t.service_id, t.direction_id,
+       r.route_short_name, r.route_type, s.stop_name, s.stop_lat, s.stop_lon
+from s_stop_times st
+left join s_trips t on t.operator = st.operator and t.ingestion_date = st.ingestion_date and t.trip_id = st.trip_id
+left join s_routes r on r.operator = st.operator and r.ingestion_date = st.ingestion_date and r.route_id = t.route_id
+left join s_stops s on s.operator = st.operator and s.ingestion_date = st.ingestion_date and s.stop_id = st.stop_id
+"""

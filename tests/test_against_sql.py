@@ -25,6 +25,11 @@ CASES = [
     (A.silver_trips, AS.SILVER_TRIPS_SQL),
     (A.silver_calendar, AS.SILVER_CALENDAR_SQL),
     (A.operator_summary, AS.OPERATOR_SUMMARY_SQL),
+    (A.silver_agency, AS.SILVER_AGENCY_SQL),
+    (A.silver_routes, AS.SILVER_ROUTES_SQL),
+    (A.silver_calendar_dates, AS.SILVER_CALENDAR_DATES_SQL),
+    (A.silver_shapes, AS.SILVER_SHAPES_SQL),
+    (A.enriched_stop_times, AS.ENRICHED_STOP_TIMES_SQL),
     (VJ.validation_summary, VS.VALIDATION_SUMMARY_SQL),
     (VJ.table_row_counts, VS.TABLE_ROW_COUNTS_SQL),
 ]
