@@ -1,0 +1,3 @@
+"""DataFrame-to-DataFrame operators: rules and fused checks, validation
+products, silver standardisation, gold tables, read queries, profiles,
+exploration, repairs, monitoring and schedule expansion."""
