@@ -7,7 +7,7 @@ import pytest
 
 from feedspark.operators.validation import CheckedFeeds
 from feedspark.sources.landed import LandedFeeds
-from feedbuilder import clean_feed, write_feed
+from feedbuilder import DAY, clean_feed, write_feed
 
 
 def failures(spark, tables, as_of="2026-12-15", only_table=None, only_rule=None):
@@ -111,3 +111,17 @@ def test_switching_a_rule_off_removes_only_its_rows(spark):
     on = CheckedFeeds(LandedFeeds(spark, folder)).violations().collect()
     off = CheckedFeeds(LandedFeeds(spark, folder), disabled={"STOP-003"}).violations().collect()
     assert {tuple(r) for r in on} - {tuple(r) for r in off} == {tuple(r) for r in on if r.rule_code == "STOP-003"}
+
+
+def test_user_rules_run_in_the_same_pass(spark):
+    from pyspark.sql import functions as F
+
+    from feedspark.operators.rules import CustomRule
+    feed = clean_feed()
+    feed["routes"][0]["route_color"] = "red"  # made-up colour value that is not hexadecimal
+    folder = write_feed(spark, tempfile.mkdtemp(prefix="feed-"), feed)
+    rule = CustomRule("USR-900", "WARNING", "routes", "colour is not hexadecimal",
+                      F.col("route_color").isNotNull() & ~F.col("route_color").rlike("^[0-9A-Fa-f]{6}$"))
+    plain = {tuple(r) for r in CheckedFeeds(LandedFeeds(spark, folder)).violations().collect()}
+    extended = {tuple(r) for r in CheckedFeeds(LandedFeeds(spark, folder), custom=[rule]).violations().collect()}
+    assert extended - plain == {("routes", "op_a", DAY, 2, "USR-900", "WARNING")}
