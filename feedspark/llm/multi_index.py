@@ -95,7 +95,7 @@ def _rerank(k: int):
 
 
 def near_neighbours(vectors: DataFrame, every: int, k: int, *, key: str = "vec_id", vector: str = "embedding", cells: int = 32,
-                    share: float = 0.5, sample: int = 20_000, block_rows: int = 4096, query_rows: int = 512) -> DataFrame:
+                    share: float = 0.65, sample: int = 20_000, block_rows: int = 4096, query_rows: int = 512) -> DataFrame:
     """query_id, rank, vec_id, score: for each row whose key is divisible by every,
     the k nearest other rows found, by Euclidean distance, ties to smaller ids.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +24,6 @@ def usable_vectors(df: DataFrame, key: str, vector: str, zeros: bool) -> DataFra
     return clean.where(F.size(v) == (length.n if length else 0)).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of some rows, in the order of their ids."""
-    pdf = pdf.sort_values("id")
-    return pdf["id"].to_numpy(np.int64), np.stack(pdf["vector"].to_list()).astype(np.float64)
-
-
 def drop_hidden_copies(ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """Which rows a search for k results can return: of equal vectors, all at one
     score, only the k + 1 smallest ids can (one may be the query itself).  ids ascend."""
@@ -41,13 +35,21 @@ def drop_hidden_copies(ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def blocks(df: DataFrame, keys: list[str], pack: Callable[[np.ndarray, np.ndarray], bytes]) -> DataFrame:
-    """One row per combination of keys with its vectors packed into a binary column `block`."""
-
-    def packed(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([[*group, pack(*matrix(pdf))]], columns=[*keys, "block"])
-
-    types = dict(df.dtypes)
-    return df.groupBy(*keys).applyInPandas(packed, ", ".join(f"{k} {types[k]}" for k in keys) + ", block binary")
+    """One row per combination of keys with its ids and vectors, in the order of
+    their ids, packed into a binary column `block`."""
+
+    @F.arrow_udf("binary")
+    def packed(groups: pa.Array) -> pa.Array:
+        ids, vectors = (groups.flatten().field(i) for i in (0, 1))
+        ids, rows = ids.to_numpy(zero_copy_only=False), vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+        ends = np.cumsum([0, *groups.value_lengths().to_pylist()])
+        found = []
+        for a, b in zip(ends, ends[1:], strict=False):
+            order = np.argsort(ids[a:b])
+            found.append(pack(ids[a:b][order], rows[a:b][order]))
+        return pa.array(found, pa.binary())
+
+    return df.groupBy(*keys).agg(F.collect_list(F.struct("id", "vector")).alias("_group")).select(*keys, packed("_group").alias("block"))
 
 
 def pack_rows(ids: np.ndarray, rows: np.ndarray) -> bytes:
