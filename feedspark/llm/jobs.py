@@ -38,10 +38,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of what they decode to, for checking stored encodings."""
-    path = tokenizer_file(tokenizer_dir)
-    ids = table(spark, folder, "documents").select("doc_id", bpe.encode_texts(spark, F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", bpe.id_count(F.col("ids")).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode_ids(spark, F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    digests = bpe.encoding_digests(spark, F.col("text"), tokenizer_file(tokenizer_dir))
+    return table(spark, folder, "documents").select("doc_id", digests.alias("found")).select("doc_id", "found.*")
 
 
 def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> quality_gam.AdditiveModel:

@@ -1,6 +1,7 @@
 """Token ids and counts against the tokenizers library; training files read back."""
 
 import glob
+import hashlib
 import os
 import random
 
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from feedspark.llm import bpe, token_counts, training_order, words
 
 ODD = ["", None, " ", "Hello, WORLD's \t\nend", "<|endoftext|> a<|startoftext|>b <|endof text|>", "ΣΑΣ İstanbul ǅ ﬁ", "e\u0301 \u0301x \u00a0y\u2003z\x1cq\x85w",
-       "日本語テキスト 🙂🙂👩‍👩‍👧", "a" * 3000, "!?" * 900, "x1y22 3.14e-9 don't I'LL", "\U00010d50 \u1c89", "\ufffd\x00\x7f", "<" * 40, "q\u0308\u0323 \u1e69"]
+       "日本語テキスト 🙂🙂👩‍👩‍👧", "a" * 3000, "!?" * 900, "x1y22 3.14e-9 don't I'LL", "\U00010d50 \u1c89", "\ufffd\x00\x7f", "<" * 40, "<<|endoftext|>", "ªº²½ÀÉ'T ñandú\xad x\x85y", "Ĳ ŉ ǆ İİ", "q\u0308\u0323 \u1e69"]
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +35,11 @@ def test_ids_counts_and_decoding(spark, path, texts):
     plain = Tokenizer.from_file(path)
     docs = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
     ids = docs.select("i", bpe.encode_texts(spark, F.col("text"), path).alias("ids"), token_counts.token_count(spark, F.col("text"), path).alias("n"))
+    ids = ids.join(docs.select("i", bpe.encoding_digests(spark, F.col("text"), path).alias("d")), "i")
     for r in ids.select("*", bpe.decode_ids(spark, F.col("ids"), path).alias("back"), bpe.id_count(F.col("ids")).alias("m")).collect():
         want = plain.encode(texts[r.i] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == want, texts[r.i]
+        assert (r.d.n_tokens, r.d.ids_sha256, r.d.decoded_sha256) == (len(want), hashlib.sha256(r.ids).hexdigest(), hashlib.sha256(r.back.encode()).hexdigest())
         assert r.n == r.m == len(want) and r.back == plain.decode(want, skip_special_tokens=False)
 
 
