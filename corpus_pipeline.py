@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.llm import bpe, jobs, mixing, quality_gam, simhash_anchors
-from feedspark.llm.shared import stored, unused_name
+from feedspark.llm.shared import small_arrow_batches, stored, unused_name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model doesn't reject."""
+    small_arrow_batches(spark)
     model = jobs.quality_model(spark, sf_dir, docs)
     return docs.where(quality_gam.quality_score(F.col("text"), model) >= jobs.GOOD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
+    small_arrow_batches(spark)
     return simhash_anchors.first_of_each(docs)
 
 
@@ -34,6 +36,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, source, n_tokens and token_ids (little-endian unsigned 32-bit integers)."""
+    small_arrow_batches(spark)
     ids = bpe.encode_texts(spark, F.col("text"), jobs.tokenizer_file())
     return docs.select("doc_id", "source", ids.alias("token_ids")).select("doc_id", "source", bpe.id_count(F.col("token_ids")).cast("long").alias("n_tokens"), "token_ids")
 

@@ -17,7 +17,7 @@ import json
 import re
 import struct
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ class BoundaryEncoder:
         model, end = parsed["model"], parsed["model"].get("end_of_word_suffix")
         if not end:
             raise ValueError("this tokenizer has no word ends")
-        self.tokenizer = Tokenizer.from_str(spec)
+        self.spec = spec
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         # A fragment that ends a word gets the word end, any other one doesn't.
         self.closing = Tokenizer(BPE(model["vocab"], merges, end_of_word_suffix=end))
@@ -60,8 +60,13 @@ class BoundaryEncoder:
         self.special_at = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.bytes = byte_spelling()
         self.latin = self._latin_words(parsed)
-        self.words = WordCache(self._encode_words, 300_000)
-        self.known = WordCache(self._encode_chunks, 300_000)
+        self.words = WordCache(self._encode_words, 250_000)
+        self.known = WordCache(self._encode_chunks, 150_000)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The file's own tokenizer, needed for texts beyond Latin ones only."""
+        return Tokenizer.from_str(self.spec)
 
     @staticmethod
     def _latin_words(parsed: dict) -> re.Pattern | None:
@@ -149,7 +154,9 @@ def encode_texts(spark: SparkSession, text: Column, tokenizer_path: str) -> Colu
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder(spec.value).encode(texts.to_pylist()), pa.binary())
+        encode = encoder(spec.value).encode
+        parts = [pa.array(encode(texts[i:i + 500].to_pylist()), pa.binary()) for i in range(0, len(texts), 500)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
     return encoded(text.cast("binary"))
 

@@ -80,6 +80,8 @@ def mix_sources(docs: DataFrame, size: Column, *, key: str = "doc_id", source: s
     names = {n: unused_name(docs, n) for n in ("source_size", "target", copies)}
     plan = targets.join(last, F.col("source").eqNullSafe(F.col("_at")), "left").select(
         F.col("source").alias("_mix_source"), F.col("source_size").alias(names["source_size"]), F.col("target").alias(names["target"]), "_last")
+    # As a table, the plan has a known size: Spark broadcasts it if it is small, and documents aren't shuffled by source.
+    plan = stored(plan, "mixing-plan")
     taken = F.coalesce(F.col("_last.epoch") + (place <= F.col("_last.place")).cast("int"), F.lit(0))
     return (docs.join(plan, F.col(source).eqNullSafe(F.col("_mix_source")), "left").withColumn(names[copies], taken)
             .drop("_mix_source", "_last"))

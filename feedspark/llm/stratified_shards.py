@@ -33,7 +33,7 @@ def stratified_shards(docs: DataFrame, shards: int, *, key: str = "doc_id", sour
     one = F.lit(1)
     ranked = running_sum(docs.select(F.col(key), F.col(source), shuffled, *[c.alias(n) for n, c in carry.items()]),
                          "_rank", one, source, "_place", ties, slices, summed=narrow)
-    sizes = docs.groupBy(F.col(source).alias("_of")).agg(F.count(one).alias("_rows"))
+    sizes = stored(docs.groupBy(F.col(source).alias("_of")).agg(F.count(one).alias("_rows")), "source-sizes")
     spread = ranked.join(sizes, F.col(source).eqNullSafe(F.col("_of"))).select(
         key, source, *carry, ((F.col("_rank") - 0.5) / F.col("_rows")).alias("_place"))
     placed = running_sum(stored(spread, "ranked"), "_order", one, None, "_place", [source, *ties], slices)
