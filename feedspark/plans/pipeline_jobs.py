@@ -4,7 +4,7 @@ exports, and the full run.
 Layout under the lake folder (see :mod:`feedspark.plans.storage`)::
 
     bronze/<table>/operator=../ingestion_date=..   landed lines
-    checked/<table>/ingestion_date=../operator=..  lines with failed rule codes
+    runs/<run>/checked/<table>/...                 lines with failed rule codes
     validation/{violations,quarantine,validated}/  ...
     silver/<table>/ingestion_date=../operator=..   standardised tables
     gold/<table>, gold_csv/<table>                 analytics tables
@@ -16,8 +16,8 @@ at every layer boundary: a lost executor costs at most the current layer.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +115,7 @@ def write_validation(checked: V.CheckedFeeds, lake: str) -> dict[str, DataFrame]
 def validate_and_store(spark: SparkSession, feeds: LandedFeeds, base: str, as_of=None,
                        rule_config: str | None = None) -> StoredCheckedFeeds:
     disabled = disabled_rules(spark, rule_config) if rule_config else ()
+    base = f"{base}/runs/{uuid.uuid4().hex}"  # so that results of earlier runs are never taken for this one's
     write_checked(V.CheckedFeeds(feeds, as_of=as_of, disabled=disabled), base)
     return StoredCheckedFeeds(spark, base, feeds, as_of, disabled)
 
@@ -180,7 +181,7 @@ def gold_build(spark: SparkSession, feed_dir: str, lake_dir: str | None = None,
     current = LandedFeeds(spark, feed_dir).current()
     # Validated silver rows of the current feeds are staged once, so the six
     # gold tables read them instead of re-running the rules each.
-    stage = f"{lake}/staging/gold_build"
+    stage = f"{lake}/staging/gold_build-{uuid.uuid4().hex}"
     checked = validate_and_store(spark, current, stage, as_of)
     write_silver(SilverFeeds(current, checked), stage)
     return write_gold(StoredSilverFeeds(spark, stage), lake)
@@ -319,10 +320,6 @@ def write_monitoring(spark: SparkSession, feeds: LandedFeeds, checked: V.Checked
     return spark.read.parquet(f"{lake}/monitoring/alerts")
 
 
-def run_time() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
-
 # ------------------------------------------------------------ lake reads
 
 LAKE_TABLES = {
