@@ -25,17 +25,13 @@ def as_date(value: dt.date | str | None) -> dt.date:
 def active_days(start: Column | str, end: Column | str, flags: dict[str, Column] | None = None) -> Column:
     """Number of dates from start to end inclusive whose weekday flag is 1.
 
-    Closed form per weekday instead of expanding the date range: a weekday w
-    first occurs (w - weekday(start)) mod 7 days after start, then every 7
-    days.  0 when a date is null or end precedes start.
+    For each weekday: how many of them there have been up to the end, less how
+    many there had been before the start.  0 when a date is null or end precedes
+    start.
     """
-    start = F.col(start) if isinstance(start, str) else start
-    end = F.col(end) if isinstance(end, str) else end
+    monday = F.lit(dt.date(1970, 1, 5))
+    start, end = (F.datediff(F.col(d) if isinstance(d, str) else d, monday) for d in (start, end))
     flags = flags or {d: F.col(d) for d in WEEKDAYS}
-    delta = F.datediff(end, start)
-    total = F.lit(0).cast("bigint")
-    for w, day in enumerate(WEEKDAYS):
-        offset = F.pmod(F.lit(w) - F.weekday(start), F.lit(7))
-        hits = F.when(offset <= delta, F.floor((delta - offset) / 7) + 1).otherwise(0)
-        total = total + F.when(flags[day] == 1, hits).otherwise(0)
-    return F.when(start.isNull() | end.isNull() | (delta < 0), F.lit(0).cast("bigint")).otherwise(total.cast("bigint"))
+    days = [F.floor((end - w) / 7) - F.floor((start - 1 - w) / 7) for w in range(7)]
+    total = sum((n * F.coalesce((flags[day] == 1).cast("int"), F.lit(0)) for n, day in zip(days, WEEKDAYS)), F.lit(0))
+    return F.greatest(F.coalesce(total, F.lit(0)), F.lit(0)).cast("bigint")

@@ -1,4 +1,4 @@
-"""Time-of-day, date and label helpers for schedule values, as column expressions."""
+"""Weekday codes and labels as timetables print them, as column expressions."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedspark.functions.calendar import WEEKDAYS
-from feedspark.functions.parse import col, int_text
 
 # Two-letter weekday codes in Monday-first order, as printed on timetables.
 WEEKDAY_CODES = ("Mo", "Tu", "We", "Th", "Fr", "Sa", "Su")
@@ -20,60 +19,6 @@ DAYS_LABELS = {
 }
 
 
-def _hms(t: Column | str) -> tuple[Column, Column, Column, Column]:
-    parts = F.split(col(t), ":")
-    return F.size(parts), *(int_text(F.get(parts, i)) for i in range(3))
-
-
-def normalise_time(t: Column | str) -> Column:
-    """HH:MM:SS with two digits each; null unless three integer parts with
-    hour >= 0 and minutes and seconds within 0-59 (hours past 24 are kept)."""
-    n, h, m, s = _hms(t)
-    ok = (n == 3) & (h >= 0) & m.between(0, 59) & s.between(0, 59)
-    return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
-
-
-def past_midnight(t: Column | str) -> Column:
-    """True when the hour is 24 or more; false for unreadable values."""
-    return F.coalesce(int_text(F.substring_index(col(t), ":", 1)) >= 24, F.lit(False))
-
-
-def wrap_time(t: Column | str) -> Column:
-    """Struct (time, next_day): a time past midnight wrapped to a clock time
-    with next_day true; other values (also unreadable ones) unchanged, false."""
-    n, h, m, s = _hms(t)
-    ok = (n >= 3) & h.isNotNull() & m.isNotNull() & s.isNotNull() & (h >= 24)
-    return F.struct(
-        F.when(ok, F.format_string("%02d:%02d:%02d", F.pmod(h, F.lit(24)), m, s)).otherwise(col(t)).alias("time"),
-        F.coalesce(ok, F.lit(False)).alias("next_day"),
-    )
-
-
-def days_until(start: Column | str, reference) -> Column:
-    """Days from the reference date to the service start; +infinity when the
-    start is unknown."""
-    return F.coalesce(F.datediff(col(start), F.lit(reference)).cast("double"), F.lit(float("inf")))
-
-
-def ends_within(end: Column | str, reference, days: int = 7) -> Column:
-    """True when the service ends before reference + days, or has no end."""
-    return col(end).isNull() | (col(end) < F.date_add(F.lit(reference), days))
-
-
-def iso_week(d: Column | str) -> Column:
-    return F.weekofyear(col(d))
-
-
-def name_and_place(name: Column | str) -> Column:
-    """Struct (name, place) split at the first comma; place = name when there
-    is no comma.  Both trimmed."""
-    c = col(name)
-    head = F.trim(F.substring_index(c, ",", 1))
-    comma = F.instr(c, ",")
-    place = F.when(comma > 0, F.trim(F.substring(c, comma + 1, F.length(c)))).otherwise(head)
-    return F.struct(head.alias("name"), place.alias("place"))
-
-
 def weekday_codes(flags: dict[str, Column] | None = None) -> Column:
     """Array of the two-letter codes of the days whose flag is set."""
     flags = flags or {d: F.col(d) for d in WEEKDAYS}

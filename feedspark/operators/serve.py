@@ -64,7 +64,7 @@ def route_search_page(enriched: DataFrame, operator_name: str | None = None, q:
     if operator_name is not None:
         df = df.where(F.col("agency_name") == operator_name)
     if q:
-        pattern = "(?i)" + q
+        pattern = "(?iu)" + q
         df = df.where(
             F.coalesce(F.col("route_short_name").rlike(pattern), F.lit(False))
             | F.coalesce(F.col("route_long_name").rlike(pattern), F.lit(False))
@@ -141,7 +141,7 @@ def route_timetable_grid(trips: DataFrame, stop_times: DataFrame, stops: DataFra
     Stop times are grouped once per trip into a small sorted array (bounded
     by the trip's length), from which each trip gets a map sequence ->
     departure.  The route's stop rows (one small array per route and
-    direction, broadcast) are exploded on every trip row, and each cell is a
+    direction) are exploded on every trip row, and each cell is a
     map lookup: the grid is generated without joining stop rows to trips or
     cells to the grid."""
     group = [*FEED_KEY, "route_id", "direction_id"]
@@ -170,7 +170,7 @@ def route_timetable_grid(trips: DataFrame, stop_times: DataFrame, stops: DataFra
     layout = ref.select(*group, stop_rows.alias("stop_rows")).withColumn("first_seq", F.col("stop_rows")[0]["seq"])
     columns = (
         t.join(per_trip.select(*FEED_KEY, "trip_id", "cells"), [*FEED_KEY, "trip_id"], "left")
-        .join(F.broadcast(layout), group)
+        .join(layout, group)
         .withColumn("_hm", hm_secs(F.try_element_at("cells", F.col("first_seq"))))
     )
     by_time = Window.partitionBy(*group).orderBy(F.col("_hm").asc_nulls_last(), F.col("trip_id"))
@@ -179,7 +179,7 @@ def route_timetable_grid(trips: DataFrame, stop_times: DataFrame, stops: DataFra
         .select(*group, "trip_id", "trip_num", "cells", F.explode("stop_rows").alias("r"))
         .select(*group, "trip_id", "trip_num", "r.stop_row", "r.stop_id",
                 F.try_element_at("cells", F.col("r.seq")).alias("departure_time"))
-        .join(F.broadcast(stops.select(*FEED_KEY, "stop_id", "stop_name")), [*FEED_KEY, "stop_id"], "left")
+        .join(stops.select(*FEED_KEY, "stop_id", "stop_name"), [*FEED_KEY, "stop_id"], "left")
     )
     name = F.when(F.coalesce(F.col("stop_name"), F.lit("")) == "", F.col("stop_id")).otherwise(F.col("stop_name"))
     cell = F.when(F.coalesce(F.col("departure_time"), F.lit("")) != "", hh_mm("departure_time"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedspark.operators import checks
@@ -317,3 +317,20 @@ def validation_issues_lookup(checked: CheckedFeeds, current: DataFrame, rule_cod
         .orderBy("operator", "table_name", "src_line", "rule_code")
         .limit(limit)
     )
+
+
+def violation_headline(checked: CheckedFeeds) -> DataFrame:
+    """One row with the violations of the checked feeds by severity and the critical share."""
+    found = validation_summary(checked)
+    of = lambda severity: F.coalesce(F.sum(F.when(F.col("severity") == severity, F.col("violation_count"))), F.lit(0)).cast("bigint")
+    sums = found.agg(F.coalesce(F.sum("violation_count"), F.lit(0)).cast("bigint").alias("total_violations"),
+                     of("CRITICAL").alias("critical_violations"), of("WARNING").alias("warning_violations"))
+    share = F.when(F.col("total_violations") > 0, F.lit(100.0) * F.col("critical_violations") / F.col("total_violations")).otherwise(F.lit(0.0))
+    return sums.withColumn("critical_pct", share)
+
+
+def most_violated_rules(checked: CheckedFeeds, n: int = 15) -> DataFrame:
+    """The n rules with the most violations over all checked feeds; there is one row per rule to rank."""
+    counts = validation_summary(checked).groupBy("rule_code", "severity", "source_file").agg(F.sum("violation_count").cast("bigint").alias("violations"))
+    position = F.row_number().over(Window.orderBy(F.desc("violations"), "rule_code"))
+    return counts.where("violations > 0").withColumn("position", position).where(F.col("position") <= n).select("position", "rule_code", "severity", "source_file", "violations")

@@ -34,6 +34,11 @@ def checked_feeds(spark: SparkSession, feed_dir: str, as_of=None, rule_config: s
     return V.CheckedFeeds(LandedFeeds(spark, feed_dir), as_of=as_of, disabled=disabled, custom=custom)
 
 
+def current_checked_feeds(spark: SparkSession, feed_dir: str, as_of=None) -> V.CheckedFeeds:
+    """Checks of the current feeds only; older versions are never validated."""
+    return V.CheckedFeeds(LandedFeeds(spark, feed_dir).current(), as_of=as_of)
+
+
 def stop_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The seven stop rules on every stops line."""
     return V.table_checks(checked_feeds(spark, feed_dir), "stops", STOP_RULES)
@@ -116,15 +121,25 @@ def quality_metrics(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame
 
 def violation_breakdown(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Current feeds' violations by checked table and severity."""
-    c = checked_feeds(spark, feed_dir, as_of)
-    return V.violation_breakdown(c, c.feeds.current_feeds())
+    c = current_checked_feeds(spark, feed_dir, as_of)
+    return V.violation_breakdown(c, c.feeds.feeds)
+
+
+def violation_headline(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
+    """All violations of the current feeds, critical ones, warnings and the critical share."""
+    return V.violation_headline(current_checked_feeds(spark, feed_dir, as_of))
+
+
+def most_violated_rules(spark: SparkSession, feed_dir: str, n: int = 15, as_of=None) -> DataFrame:
+    """The n rules with the most violations in the current feeds."""
+    return V.most_violated_rules(current_checked_feeds(spark, feed_dir, as_of), n)
 
 
 def validation_issues_lookup(spark: SparkSession, feed_dir: str, rule_code: str | None = None,
                              severity: str | None = None, limit: int = 100, as_of=None) -> DataFrame:
     """First quarantined issues of the current feeds, optionally for one rule or severity."""
-    c = checked_feeds(spark, feed_dir, as_of)
-    return V.validation_issues_lookup(c, c.feeds.current_feeds(), rule_code, severity, limit)
+    c = current_checked_feeds(spark, feed_dir, as_of)
+    return V.validation_issues_lookup(c, c.feeds.feeds, rule_code, severity, limit)
 
 
 def custom_rule_check(spark: SparkSession, feed_dir: str, rules: Iterable[CustomRule] | None = None,

@@ -36,8 +36,7 @@ def read_landed(spark: SparkSession, source: str, table: str) -> DataFrame | Non
     """The landed rows of one member with the declared all-text schema, or
     None (with a warning) when the files cannot be read."""
     try:
-        df = (spark.read.schema(declared_schema(table)).option("ignoreCorruptFiles", "true")
-              .parquet(table_path(source, table)))
+        df = spark.read.schema(declared_schema(table)).parquet(table_path(source, table))
         df.schema  # resolve now so a missing or unreadable path is reported here
         return df
     except Exception as exc:  # unreadable member: skip it, keep landing the others
@@ -86,7 +85,12 @@ def land_feeds(spark: SparkSession, source: str, bronze_dir: str, tables=tuple(M
         df = read_landed(spark, source, t)
         if df is None:
             continue
-        write_partitioned(distinct_lines(df), f"{bronze_dir}/{t}", ["operator", "ingestion_date"])
+        try:
+            # A member that can't be read to its end fails as a whole, and what landed earlier stays.
+            write_partitioned(distinct_lines(df), f"{bronze_dir}/{t}", ["operator", "ingestion_date"])
+        except Exception as exc:
+            log.warning("skipping member %s, which can't be read in full: %s", t, exc)
+            continue
         landed[t] = read_bronze(spark, bronze_dir, t)
     return landed
 
@@ -94,7 +98,8 @@ def land_feeds(spark: SparkSession, source: str, bronze_dir: str, tables=tuple(M
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write df as one CSV folder with a header line, replacing an earlier
     export, and return what was written read back as text."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
 
 

@@ -77,25 +77,6 @@ def member_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in LANDING_COLUMNS and c not in CHECK_COLUMNS and not c.startswith("_")]
 
 
-# Below this estimated size a single-split landing is read as it is.
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a landing that arrives in fewer input splits than the session
-    has cores (e.g. one large Parquet row group) over all cores, hashing on
-    src_line.  The hash partitioning also satisfies the line deduplication,
-    so it costs no extra exchange there.  Landings made of many files, the
-    normal case on a cluster, are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores, "src_line")
-
-
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per line: copies of a retried landing count once."""
     return df.dropDuplicates(LINE_KEY)
@@ -121,10 +102,6 @@ def only_feeds(df: DataFrame, feeds: DataFrame) -> DataFrame:
     return df.join(F.broadcast(feeds), FEED_KEY, "left_semi")
 
 
-def line_key_cols(prefix: str = "") -> list[Column]:
-    return [F.col(f"{prefix}{c}") for c in LINE_KEY]
-
-
 class LandedFeeds:
     """The landed tables under one folder, each read once and deduplicated once.
 
@@ -147,7 +124,6 @@ class LandedFeeds:
             df = self.reader(self.spark, self.feed_dir, table)
             if self.prefilter is not None:
                 df = df.where(self.prefilter)
-            df = spread_small_scan(df)
             if self.feeds is not None:
                 df = only_feeds(df, self.feeds)
             self._raw[table] = df
