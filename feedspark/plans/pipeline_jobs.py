@@ -4,7 +4,7 @@ exports, and the full run.
 Layout under the lake folder (see :mod:`feedspark.plans.storage`)::
 
     bronze/<table>/operator=../ingestion_date=..   landed lines
-    runs/<run>/checked/<table>/...                 lines with failed rule codes
+    checked/<run>/<table>/...                      lines with failed rule codes
     validation/{violations,quarantine,validated}/  ...
     silver/<table>/ingestion_date=../operator=..   standardised tables
     gold/<table>, gold_csv/<table>                 analytics tables
@@ -45,7 +45,7 @@ class StoredCheckedFeeds(V.CheckedFeeds):
         self.base = base
 
     def flags(self, table: str, only=None) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.base}/checked/{table}")
+        df = self.spark.read.parquet(f"{self.base}/{table}")
         if self.feeds.feeds is not None:
             df = only_feeds(df, self.feeds.feeds)
         if only is not None:
@@ -93,7 +93,7 @@ def write_checked(checked: V.CheckedFeeds, base: str) -> None:
     for t in TABLES:
         df = checked.severity_counts(t)
         keep = [c for c in df.columns if not c.startswith("_")]
-        write_partitioned(df.select(*keep), f"{base}/checked/{t}", PARTITIONS)
+        write_partitioned(df.select(*keep), f"{base}/{t}", PARTITIONS)
 
 
 def write_validation(checked: V.CheckedFeeds, lake: str) -> dict[str, DataFrame]:
@@ -115,7 +115,7 @@ def write_validation(checked: V.CheckedFeeds, lake: str) -> dict[str, DataFrame]
 def validate_and_store(spark: SparkSession, feeds: LandedFeeds, base: str, as_of=None,
                        rule_config: str | None = None) -> StoredCheckedFeeds:
     disabled = disabled_rules(spark, rule_config) if rule_config else ()
-    base = f"{base}/runs/{uuid.uuid4().hex}"  # so that results of earlier runs are never taken for this one's
+    base = f"{base}/checked/{uuid.uuid4().hex}"  # so that results of earlier runs are never taken for this one's
     write_checked(V.CheckedFeeds(feeds, as_of=as_of, disabled=disabled), base)
     return StoredCheckedFeeds(spark, base, feeds, as_of, disabled)
 
