@@ -17,11 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedspark.llm.bpe import encode_texts
+from feedspark.llm.bpe import encoder
 from feedspark.llm.shared import stored
+from feedspark.llm.words import read_tokenizer
 
 _U = np.uint64
 
@@ -60,18 +62,21 @@ def slot_of(number: Column, size: int, key: int) -> Column:
     return slots(number)
 
 
-def _sequences(length: int, width: str):
+def _sequences(spec: Broadcast, length: int, width: str):
+    """Encodes texts and cuts them into records in the same worker, some texts at a time."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        encode = encoder(spec.value).encode
+        for some in (b.slice(start, 200) for b in batches for start in range(0, b.num_rows, 200)):
             keys, parts, counts, records = [], [], [], []
-            for key, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for key, packed in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist()), strict=True):
                 ids = np.frombuffer(packed, "<u4")
                 for part, start in enumerate(range(0, len(ids), length)):
                     piece = ids[start:start + length]
                     record = np.zeros(length + 1, width)
                     record[0], record[1:len(piece) + 1] = len(piece), piece
                     keys.append(key), parts.append(part), counts.append(len(piece)), records.append(record.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, batch.schema.field(0).type), pa.array(parts, pa.int32()), pa.array(counts, pa.int32()),
+            yield pa.RecordBatch.from_arrays([pa.array(keys, some.schema.field(0).type), pa.array(parts, pa.int32()), pa.array(counts, pa.int32()),
                                               pa.array(records, pa.binary())], ["key", "part", "n_tokens", "record"])
 
     return cut
@@ -89,8 +94,9 @@ def write_training_order(docs: DataFrame, path: str, tokenizer_path: str, *, key
     """
     width = "<u2" if vocabulary <= 1 << 16 and length < 1 << 16 else "<u4"
     item = np.dtype(width).itemsize
-    encoded = docs.select(F.col(key), encode_texts(docs.sparkSession, F.col(text), tokenizer_path).alias("ids"))
-    cut = stored(encoded.mapInArrow(_sequences(length, width), f"key {dict(docs.dtypes)[key]}, part int, n_tokens int, record binary"), "sequences")
+    spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    texts = docs.select(F.col(key), F.col(text).cast("binary"))
+    cut = stored(texts.mapInArrow(_sequences(spec, length, width), f"key {dict(docs.dtypes)[key]}, part int, n_tokens int, record binary"), "sequences")
     # A sequence's number is its place in its file, after all files before it: no shuffle is needed.
     placed = cut.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     files = placed.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
