@@ -31,7 +31,7 @@ from feedspark.plans.analytics_jobs import SilverFeeds
 from feedspark.plans.quality_jobs import Repairs
 from feedspark.plans.rule_config import disabled_rules
 from feedspark.plans.storage import lake_root
-from feedspark.sources.bronze import export_csv, land_feeds, manifest, read_bronze, write_partitioned
+from feedspark.sources.bronze import export_csv, land_feeds, manifest, read_bronze, replace_table, write_partitioned
 from feedspark.sources.landed import FEED_KEY, LINE_KEY, TABLES, LandedFeeds, only_feeds
 
 log = logging.getLogger(__name__)
@@ -104,12 +104,23 @@ def write_validation(checked: V.CheckedFeeds, lake: str) -> dict[str, DataFrame]
         "quarantine": checked.quarantine(),
         "validated": checked.validated(),
     }
-    for name, df in out.items():
-        write_partitioned(df, f"{lake}/validation/{name}", PARTITIONS)
+    stored = {name: replace_table(df, f"{lake}/validation/{name}", PARTITIONS) for name, df in out.items()}
     summary = V.validation_summary(checked)
     summary.write.mode("overwrite").parquet(f"{lake}/validation/summary")
     export_csv(checked.spark.read.parquet(f"{lake}/validation/summary"), f"{lake}/validation/summary_csv")
-    return {name: checked.spark.read.parquet(f"{lake}/validation/{name}") for name in [*out, "summary"]}
+    return stored | {"summary": checked.spark.read.parquet(f"{lake}/validation/summary")}
+
+
+def validation_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None,
+                   rule_config: str | None = None) -> DataFrame:
+    """Run every rule that is switched on over every landed feed and write the
+    violations, the quarantine, the validated lines and the summary to the lake;
+    returns one row per (line, failed rule).  Rule switches are read from
+    rule_config, by default the lake's own rule_config folder."""
+    lake = lake_root(spark, lake_dir)
+    checked = validate_and_store(spark, LandedFeeds(spark, feed_dir), lake, as_of, rule_config or f"{lake}/rule_config")
+    write_validation(checked, lake)
+    return V.feed_validation(checked)
 
 
 def validate_and_store(spark: SparkSession, feeds: LandedFeeds, base: str, as_of=None,

@@ -16,7 +16,9 @@ from feedspark.operators import remediate as M
 from feedspark.operators.silver import SILVER_TABLES
 from feedspark.operators.validation import CheckedFeeds
 from feedspark.plans.analytics_jobs import SilverFeeds
-from feedspark.sources.landed import FEED_KEY, LINE_KEY, TABLES, LandedFeeds, member_columns
+from feedspark.plans.storage import lake_root
+from feedspark.sources.bronze import replace_table
+from feedspark.sources.landed import CHECK_COLUMNS, FEED_KEY, LINE_KEY, TABLES, LandedFeeds, member_columns
 
 # ------------------------------------------------------------------ profiling
 
@@ -143,49 +145,65 @@ def _checked(spark: SparkSession, feed_dir: str, as_of=None) -> CheckedFeeds:
     return CheckedFeeds(LandedFeeds(spark, feed_dir), as_of=as_of)
 
 
-def _log_only(r: M.Repaired) -> DataFrame:
+def store_repaired(table: DataFrame, path: str) -> DataFrame:
+    """Write a repaired table without the columns that checking added."""
+    return replace_table(table.select(*[c for c in table.columns if not c.startswith("_") and c not in CHECK_COLUMNS]), path, ["ingestion_date"])
+
+
+def _log_of(r: M.Repaired, spark: SparkSession, path: str, lake_dir: str | None) -> DataFrame:
+    """Write the repaired table under the lake's remediation folder and return the log."""
+    store_repaired(r.table, f"{lake_root(spark, lake_dir)}/remediation/{path}")
     return r.log.select(*M.LOG_COLUMNS)
 
 
-def stop_name_repair(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_name_repair(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Placeholder names for blank stop names, re-encoded non-ASCII names; the log."""
-    return _log_only(M.stop_name_repair(_checked(spark, feed_dir).flags("stops")))
+    repaired = M.stop_name_repair(_checked(spark, feed_dir).flags("stops", only=["STOP-005", "STOP-007"]))
+    return _log_of(repaired, spark, "stop_name_repair/stops", lake_dir)
 
 
-def route_name_repair(spark: SparkSession, feed_dir: str) -> DataFrame:
+def route_name_repair(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """route_id as short name for routes without names; the log."""
-    return _log_only(M.route_name_repair(_checked(spark, feed_dir).flags("routes")))
+    repaired = M.route_name_repair(_checked(spark, feed_dir).flags("routes", only=["ROUTE-003"]))
+    return _log_of(repaired, spark, "route_name_repair/routes", lake_dir)
 
 
-def trip_shape_nulling(spark: SparkSession, feed_dir: str) -> DataFrame:
+def trip_shape_nulling(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """References to missing shapes removed from trips; the log."""
-    return _log_only(M.trip_shape_nulling(_checked(spark, feed_dir).flags("trips")))
+    repaired = M.trip_shape_nulling(_checked(spark, feed_dir).flags("trips", only=["TRIP-004"]))
+    return _log_of(repaired, spark, "trip_shape_nulling/trips", lake_dir)
 
 
-def overnight_time_normalisation(spark: SparkSession, feed_dir: str) -> DataFrame:
+def overnight_time_normalisation(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Departures far past midnight wrapped with a next-day flag; the log."""
-    return _log_only(M.overnight_time_normalisation(_checked(spark, feed_dir).flags("stop_times")))
+    repaired = M.overnight_time_normalisation(_checked(spark, feed_dir).flags("stop_times", only=["ST-005"]))
+    return _log_of(repaired, spark, "overnight_time_normalisation/stop_times", lake_dir)
 
 
-def zero_dwell_flagging(spark: SparkSession, feed_dir: str) -> DataFrame:
+def zero_dwell_flagging(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stop times of zero-dwell trips flagged as interpolated; the log."""
-    return _log_only(M.zero_dwell_flagging(_checked(spark, feed_dir).flags("stop_times")))
+    repaired = M.zero_dwell_flagging(_checked(spark, feed_dir).flags("stop_times", only=["ST-007"]))
+    return _log_of(repaired, spark, "zero_dwell_flagging/stop_times", lake_dir)
 
 
-def service_status_flagging(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
+def service_status_flagging(spark: SparkSession, feed_dir: str, as_of=None, lake_dir: str | None = None) -> DataFrame:
     """Services marked inactive or expired; the log."""
-    return _log_only(M.service_status_flagging(_checked(spark, feed_dir, as_of).flags("calendar")))
+    repaired = M.service_status_flagging(_checked(spark, feed_dir, as_of).flags("calendar", only=["CAL-003", "CAL-004"]))
+    return _log_of(repaired, spark, "service_status_flagging/calendar", lake_dir)
 
 
-def orphan_shape_split(spark: SparkSession, feed_dir: str) -> DataFrame:
+def orphan_shape_split(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Shape points of shapes no trip uses, moved to the orphan table."""
-    _, orphan = M.orphan_shape_split(_checked(spark, feed_dir).flags("shapes", only=["SHP-001"]))
+    kept, orphan = M.orphan_shape_split(_checked(spark, feed_dir).flags("shapes", only=["SHP-001"]))
+    base = f"{lake_root(spark, lake_dir)}/remediation/orphan_shape_split"
+    store_repaired(kept, f"{base}/shapes")
+    store_repaired(orphan, f"{base}/shapes_orphan")
     return orphan.select(*LINE_KEY, "shape_id")
 
 
-def shape_point_dedup(spark: SparkSession, feed_dir: str) -> DataFrame:
+def shape_point_dedup(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Shape points repeating the previous point dropped; the log."""
-    return _log_only(M.shape_point_dedup(LandedFeeds(spark, feed_dir).lines("shapes")))
+    return _log_of(M.shape_point_dedup(LandedFeeds(spark, feed_dir).lines("shapes")), spark, "shape_point_dedup/shapes", lake_dir)
 
 
 class Repairs:

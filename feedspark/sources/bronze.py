@@ -49,6 +49,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], compr
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_table(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
+    """Write df as the whole table at path and return it as stored.  A feed that
+    has no rows any more leaves none behind."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_bronze(spark: SparkSession, bronze_dir: str, table: str, operator: str | None = None,
                 ingestion_date=None) -> DataFrame:
     """Bronze rows of one table, optionally for one operator and date (the
