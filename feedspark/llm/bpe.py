@@ -60,8 +60,8 @@ class BoundaryEncoder:
         self.special_at = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.bytes = byte_spelling()
         self.latin = self._latin_words(parsed)
-        self.words = WordCache(self._encode_words, 250_000)
-        self.known = WordCache(self._encode_chunks, 150_000)
+        self.words = WordCache(self._encode_words)
+        self.known = WordCache(self._encode_chunks)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:

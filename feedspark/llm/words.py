@@ -52,17 +52,26 @@ def _pieces(text: bytes, limit: int) -> Iterator[bytes]:
 
 
 class WordCache(dict):
-    """What is known of words.  It is emptied when it has grown to `most` words, so a worker's memory stays bounded."""
+    """What is known of words.  When it has grown to `most` words it starts anew, and words of the
+    time before are taken over as they are met again.  So common words stay known among any number of
+    rare ones, and a worker holds at most twice `most` words."""
 
-    def __init__(self, find: Callable[[list[bytes]], list], most: int = 400_000):
+    def __init__(self, find: Callable[[list[bytes]], list], most: int = 250_000):
         super().__init__()
         self.find, self.most = find, most
+        self.before: dict = {}
 
     def learn(self, texts_words: list[list[bytes]]) -> None:
         new = set().union(*texts_words)
         if len(self) + len(new) > self.most:
+            self.before = dict(self)
             self.clear()
-        missing = list(new.difference(self))
+        missing = []
+        for word in new.difference(self):
+            if word in self.before:
+                self[word] = self.before[word]
+            else:
+                missing.append(word)
         self.update(zip(missing, self.find(missing), strict=True))
 
 
