@@ -6,14 +6,17 @@ queries cover each operator's current feed.  Jobs return lazy DataFrames.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.operators import gold as G
 from feedspark.operators import serve as R
+from feedspark.operators import service_levels as D
 from feedspark.operators import silver as S
 from feedspark.operators.validation import CheckedFeeds
-from feedspark.sources.landed import LandedFeeds
+from feedspark.sources.landed import TABLES, LandedFeeds, feeds_of
 
 KEYED_TABLES = {"agency", "stops", "routes", "trips", "calendar"}
 
@@ -243,3 +246,16 @@ def route_days_label(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Weekday codes and printed days label of every current route and direction."""
     s = current_feeds(spark, feed_dir)
     return R.route_days_label(s.table("trips"), s.table("calendar"))
+
+
+def daily_service_levels(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips, routes and departures that run on each day of the current feeds."""
+    s = current_feeds(spark, feed_dir)
+    return D.daily_service_levels(*map(s.table, ("trips", "stop_times", "calendar", "calendar_dates")))
+
+
+def timetable_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Departures added, removed and unchanged per route since each operator's previous feed."""
+    s = all_feeds(spark, feed_dir)
+    feeds = reduce(DataFrame.unionByName, [feeds_of(s.landed.raw(t)) for t in TABLES]).distinct()
+    return D.timetable_changes(s.stop_times_with_trip(), s.table("calendar"), feeds)

@@ -32,7 +32,7 @@ from feedspark.plans.quality_jobs import Repairs
 from feedspark.plans.rule_config import disabled_rules
 from feedspark.plans.storage import lake_root
 from feedspark.sources.bronze import export_csv, land_feeds, manifest, read_bronze, replace_table, write_partitioned
-from feedspark.sources.landed import FEED_KEY, LINE_KEY, TABLES, LandedFeeds, only_feeds
+from feedspark.sources.landed import FEED_KEY, TABLES, LandedFeeds, feeds_of, only_feeds
 
 log = logging.getLogger(__name__)
 
@@ -316,14 +316,34 @@ def write_remediation(repairs: Repairs, lake: str) -> DataFrame:
     return log_df
 
 
+def record_metrics(feeds: LandedFeeds, checked: V.CheckedFeeds, lake: str) -> DataFrame:
+    """Add the quality metrics of these feed versions to the stored series, in place
+    of earlier ones of the same versions, and return them as stored."""
+    metrics, path = V.quality_metrics(checked), f"{lake}/monitoring/quality_metrics"
+    write_partitioned(metrics, path, PARTITIONS)
+    versions = reduce(DataFrame.unionByName, [feeds_of(feeds.raw(t)) for t in TABLES]).distinct()
+    return only_feeds(feeds.spark.read.schema(metrics.schema).parquet(path), versions).select(*metrics.columns)
+
+
+def record_quality_metrics(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None) -> DataFrame:
+    """Record the quality score and violation counts of every feed version."""
+    feeds = LandedFeeds(spark, feed_dir)
+    return record_metrics(feeds, V.CheckedFeeds(feeds, as_of=as_of), lake_root(spark, lake_dir))
+
+
+def monitoring_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None) -> DataFrame:
+    """Record quality metrics, then replace the alerts table with the drift, count,
+    staleness and schema alerts against previous versions; returns the alerts."""
+    feeds = LandedFeeds(spark, feed_dir)
+    return write_monitoring(spark, feeds, V.CheckedFeeds(feeds, as_of=as_of), lake_root(spark, lake_dir), as_of)
+
+
 def write_monitoring(spark: SparkSession, feeds: LandedFeeds, checked: V.CheckedFeeds, lake: str, as_of=None) -> DataFrame:
     """Append this run's quality metrics per feed version and replace the
     alerts table (also when there are no alerts)."""
     from feedspark.operators import monitor as N
     from feedspark.plans.quality_jobs import _line_counts, _presence
-    metrics = V.quality_metrics(checked)
-    write_partitioned(metrics, f"{lake}/monitoring/quality_metrics", ["ingestion_date"])
-    stored = spark.read.parquet(f"{lake}/monitoring/quality_metrics")
+    stored = record_metrics(feeds, checked, lake)
     alerts = N.monitoring_alerts(
         N.quality_drift_alerts(stored), N.record_count_drift(_line_counts(feeds)),
         N.feed_staleness(SilverFeeds(feeds.current()).table("calendar"), as_of), N.schema_drift(_presence(feeds)))

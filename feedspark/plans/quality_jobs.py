@@ -342,16 +342,6 @@ def threshold_alert_history(spark: SparkSession, feed_dir: str, now: dt.datetime
     return N.threshold_alert_history(_metrics(spark, feed_dir, as_of), now, as_of)
 
 
-def monitoring_run(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
-    """All drift, count, staleness and schema alerts against previous versions."""
-    feeds = LandedFeeds(spark, feed_dir)
-    metrics = N.quality_drift_alerts(_metrics(spark, feed_dir, as_of))
-    counts = N.record_count_drift(_line_counts(feeds))
-    stale = N.feed_staleness(SilverFeeds(feeds.current()).table("calendar"), as_of)
-    schema = N.schema_drift(_presence(feeds))
-    return N.monitoring_alerts(metrics, counts, stale, schema)
-
-
 def latest_monitoring_record(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The most recent quality metrics record of each operator."""
     return N.latest_monitoring_record(_metrics(spark, feed_dir))

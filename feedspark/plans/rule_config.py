@@ -42,10 +42,11 @@ def set_rule_enabled(spark: SparkSession, path: str, rule_code: str, enabled: bo
 
 
 def rule_catalogue(spark: SparkSession, path: str | None = None) -> DataFrame:
-    """Every rule with its severity, table, description and enabled flag."""
+    """Every rule with its severity, table, description, the other member files it
+    consults and its enabled flag."""
     rules = spark.createDataFrame(
-        [(r.code, r.severity, r.table, r.description) for r in RULES],
-        "rule_code string, severity string, table_name string, description string",
+        [(r.code, r.severity, r.table, r.description, sorted(f"{t}.txt" for t in r.depends_on)) for r in RULES],
+        "rule_code string, severity string, table_name string, description string, required_files array<string>",
     )
     cfg = read_rule_config(spark, path) if path else spark.createDataFrame([], CONFIG_SCHEMA)
     return rules.join(cfg, "rule_code", "left").withColumn("enabled", F.coalesce("enabled", F.lit(True)))

@@ -24,7 +24,8 @@ from feedspark.operators.rules import (
     TRIP_RULES,
     CustomRule,
 )
-from feedspark.plans.rule_config import disabled_rules
+from feedspark.plans.rule_config import disabled_rules, rule_catalogue, set_rule_enabled
+from feedspark.plans.storage import lake_root
 from feedspark.sources.landed import LandedFeeds
 
 
@@ -85,8 +86,23 @@ def reference_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def feed_validation(spark: SparkSession, feed_dir: str, as_of=None, rule_config: str | None = None) -> DataFrame:
-    """All forty rules over every landed feed: one row per (line, failed rule)."""
-    return V.feed_validation(checked_feeds(spark, feed_dir, as_of, rule_config))
+    """Every rule that is switched on over every landed feed: one row per (line,
+    failed rule).  Switches are read from rule_config, by default the lake's."""
+    return V.feed_validation(checked_feeds(spark, feed_dir, as_of, rule_config or f"{lake_root(spark)}/rule_config"))
+
+
+def rule_config_update(spark: SparkSession, feed_dir: str, rule_code: str | None = None, enabled: bool | None = None,
+                       lake_dir: str | None = None, as_of=None) -> DataFrame:
+    """Switch a rule on or off for later validations, if one is given, and return
+    every rule with its state and its violations in the current feeds."""
+    path = f"{lake_root(spark, lake_dir)}/rule_config"
+    if rule_code is not None and enabled is not None:
+        set_rule_enabled(spark, path, rule_code, enabled)
+    checked = V.CheckedFeeds(LandedFeeds(spark, feed_dir).current(), as_of=as_of, disabled=disabled_rules(spark, path))
+    found = V.feed_validation(checked).groupBy("rule_code").agg(F.count(F.lit(1)).alias("violation_count"))
+    return rule_catalogue(spark, path).join(found, "rule_code", "left").select(
+        "rule_code", "description", "severity", F.concat("table_name", F.lit(".txt")).alias("source_file"), "required_files", "enabled",
+        F.coalesce("violation_count", F.lit(0)).cast("bigint").alias("violation_count"))
 
 
 def quarantine_rows(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
