@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedspark.operators import gold as G
 from feedspark.operators import profile as P
@@ -38,14 +39,15 @@ log = logging.getLogger(__name__)
 
 
 class StoredCheckedFeeds(V.CheckedFeeds):
-    """Rule results read back from the lake's checked tables."""
+    """Rule results read back from the lake's checked tables.  Their schemas are
+    given, as a table without lines has no file to tell its own."""
 
-    def __init__(self, spark: SparkSession, base: str, feeds: LandedFeeds, as_of=None, disabled=()):
+    def __init__(self, spark: SparkSession, base: str, feeds: LandedFeeds, schemas: dict[str, StructType], as_of=None, disabled=()):
         super().__init__(feeds, as_of=as_of, disabled=disabled)
-        self.base = base
+        self.base, self.schemas = base, schemas
 
     def flags(self, table: str, only=None) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.base}/{table}")
+        df = self.spark.read.schema(self.schemas[table]).parquet(f"{self.base}/{table}")
         if self.feeds.feeds is not None:
             df = only_feeds(df, self.feeds.feeds)
         if only is not None:
@@ -55,18 +57,18 @@ class StoredCheckedFeeds(V.CheckedFeeds):
 
 
 class StoredSilverFeeds(SilverFeeds):
-    """Silver tables read back from the lake, optionally for some feeds."""
+    """Silver tables of the given schemas read back from the lake, optionally for some feeds."""
 
-    def __init__(self, spark: SparkSession, base: str, feeds: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, base: str, schemas: dict[str, StructType], feeds: DataFrame | None = None):
         super().__init__(LandedFeeds(spark, base))
-        self.spark, self.base, self.feeds = spark, base, feeds
+        self.spark, self.base, self.schemas, self.feeds = spark, base, schemas, feeds
 
     def is_empty(self, table: str) -> bool:
         return self.table(table).isEmpty()
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            df = self.spark.read.parquet(f"{self.base}/silver/{name}")
+            df = self.spark.read.schema(self.schemas[name]).parquet(f"{self.base}/silver/{name}")
             self._tables[name] = only_feeds(df, self.feeds) if self.feeds is not None else df
         return self._tables[name]
 
@@ -74,9 +76,11 @@ class StoredSilverFeeds(SilverFeeds):
 # --------------------------------------------------------------- landing
 
 def feed_landing(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Land every member of every operator's feed as bronze and report the manifest."""
+    """Land every member of every operator's feed as bronze and report the manifest.
+    Files that could not be read are listed beside it, in bronze_manifest_skipped."""
     lake = lake_root(spark, lake_dir)
-    landed = land_feeds(spark, feed_dir, f"{lake}/bronze")
+    landed, skipped = land_feeds(spark, feed_dir, f"{lake}/bronze")
+    skipped.write.mode("overwrite").parquet(f"{lake}/bronze_manifest_skipped")
     if not landed:
         return spark.createDataFrame([], "table_name string, operator string, ingestion_date date, row_count bigint, column_count int")
     m = manifest(landed)
@@ -89,11 +93,15 @@ def feed_landing(spark: SparkSession, feed_dir: str, lake_dir: str | None = None
 PARTITIONS = ["ingestion_date", "operator"]
 
 
-def write_checked(checked: V.CheckedFeeds, base: str) -> None:
+def write_checked(checked: V.CheckedFeeds, base: str) -> dict[str, StructType]:
+    """Write each table's lines with their failed rules; returns the tables' schemas."""
+    schemas = {}
     for t in TABLES:
         df = checked.severity_counts(t)
         keep = [c for c in df.columns if not c.startswith("_")]
         write_partitioned(df.select(*keep), f"{base}/{t}", PARTITIONS)
+        schemas[t] = df.select(*keep).schema
+    return schemas
 
 
 def write_validation(checked: V.CheckedFeeds, lake: str) -> dict[str, DataFrame]:
@@ -127,15 +135,18 @@ def validate_and_store(spark: SparkSession, feeds: LandedFeeds, base: str, as_of
                        rule_config: str | None = None) -> StoredCheckedFeeds:
     disabled = disabled_rules(spark, rule_config) if rule_config else ()
     base = f"{base}/checked/{uuid.uuid4().hex}"  # so that results of earlier runs are never taken for this one's
-    write_checked(V.CheckedFeeds(feeds, as_of=as_of, disabled=disabled), base)
-    return StoredCheckedFeeds(spark, base, feeds, as_of, disabled)
+    schemas = write_checked(V.CheckedFeeds(feeds, as_of=as_of, disabled=disabled), base)
+    return StoredCheckedFeeds(spark, base, feeds, schemas, as_of, disabled)
 
 
 # ------------------------------------------------------------------ silver
 
-def write_silver(silver: SilverFeeds, base: str) -> None:
-    for t in [*SILVER_TABLES, "enriched_stop_times"]:
-        write_partitioned(silver.table(t), f"{base}/silver/{t}", PARTITIONS)
+def write_silver(silver: SilverFeeds, base: str) -> dict[str, StructType]:
+    """Write the silver tables; returns their schemas."""
+    tables = {t: silver.table(t) for t in [*SILVER_TABLES, "enriched_stop_times"]}
+    for t, df in tables.items():
+        write_partitioned(df, f"{base}/silver/{t}", PARTITIONS)
+    return {t: df.schema for t, df in tables.items()}
 
 
 def silver_build(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None) -> DataFrame:
@@ -150,7 +161,7 @@ def silver_build(spark: SparkSession, feed_dir: str, lake_dir: str | None = None
 def silver_report(spark: SparkSession, checked: V.CheckedFeeds, lake: str) -> DataFrame:
     status = checked.line_status().select("table_name", *FEED_KEY, F.col("total").alias("lines"), "quarantined")
     rows = reduce(DataFrame.unionByName, [
-        spark.read.parquet(f"{lake}/silver/{t}").groupBy(*FEED_KEY).agg(F.count(F.lit(1)).alias("silver_rows"))
+        spark.read.schema("operator string, ingestion_date date").parquet(f"{lake}/silver/{t}").groupBy(*FEED_KEY).agg(F.count(F.lit(1)).alias("silver_rows"))
         .withColumn("table_name", F.lit(t)) for t in SILVER_TABLES])
     out = status.join(rows, ["table_name", *FEED_KEY], "left")
     return out.select("table_name", *FEED_KEY, F.col("lines").cast("bigint"), F.col("quarantined").cast("bigint"),
@@ -194,8 +205,8 @@ def gold_build(spark: SparkSession, feed_dir: str, lake_dir: str | None = None,
     # gold tables read them instead of re-running the rules each.
     stage = f"{lake}/staging/gold_build-{uuid.uuid4().hex}"
     checked = validate_and_store(spark, current, stage, as_of)
-    write_silver(SilverFeeds(current, checked), stage)
-    return write_gold(StoredSilverFeeds(spark, stage), lake)
+    schemas = write_silver(SilverFeeds(current, checked), stage)
+    return write_gold(StoredSilverFeeds(spark, stage, schemas), lake)
 
 
 def gold_table_totals(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -255,6 +266,7 @@ def full_feed_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = Non
 
     landed = feed_landing(spark, feed_dir, lake)
     record("landing", landed.groupBy("table_name").agg(F.sum("row_count").alias("rows")))
+    record("files skipped", lake_table(spark, "skipped_files", lake).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")))
     if landed.isEmpty():
         return reduce(DataFrame.unionByName, steps)
     bronze = LandedFeeds(spark, f"{lake}/bronze", reader=read_bronze)
@@ -262,10 +274,10 @@ def full_feed_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = Non
     products = write_validation(checked, lake)
     for name, df in products.items():
         record("validation", df.agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name)))
-    write_silver(SilverFeeds(bronze, checked), lake)
+    schemas = write_silver(SilverFeeds(bronze, checked), lake)
     record("silver", silver_report(spark, checked, lake).groupBy("table_name").agg(F.sum("silver_rows").alias("rows")))
     current = bronze.current_feeds()
-    gold = write_gold(StoredSilverFeeds(spark, lake, current), lake)
+    gold = write_gold(StoredSilverFeeds(spark, lake, schemas, current), lake)
     record("gold", gold.withColumnRenamed("row_count", "rows"))
     profile = write_profiles(bronze, checked, lake)
     record("profile", profile.agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit("column_profile")))
@@ -358,6 +370,7 @@ LAKE_TABLES = {
     "validation_summary": "validation/summary", "column_profile": "profile/column_profile",
     "table_row_counts": "profile/table_row_counts", "remediation_log": "remediation/log",
     "quality_metrics": "monitoring/quality_metrics", "alerts": "monitoring/alerts", "manifest": "bronze_manifest",
+    "skipped_files": "bronze_manifest_skipped",
     **{t: f"gold/{t}" for t in G.GOLD_TABLES},
 }
 

@@ -9,13 +9,17 @@ content.
 from __future__ import annotations
 
 import logging
+import re
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from feedspark.sources.landed import FEED_KEY, MEMBER_COLUMNS, distinct_lines, table_path, with_member_columns
+from feedspark.sources.landed import (
+    FEED_KEY, LINE_KEY, MEMBER_COLUMNS, distinct_lines, feeds_of, only_feeds, table_path, with_member_columns,
+)
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +29,7 @@ LANDING_SCHEMA = [
     StructField("ingestion_timestamp", TimestampType()),
     StructField("src_line", LongType()),
 ]
+SKIPPED_COLUMNS = "table_name string, file string, reason string"
 
 
 def declared_schema(table: str) -> StructType:
@@ -32,18 +37,31 @@ def declared_schema(table: str) -> StructType:
     return StructType([StructField(c, StringType()) for c in MEMBER_COLUMNS[table]] + LANDING_SCHEMA)
 
 
-def read_landed(spark: SparkSession, source: str, table: str) -> DataFrame | None:
-    """The landed rows of one member with the declared all-text schema, or
-    None (with a warning) when the files cannot be read."""
+def read_if_present(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+    """The rows of one member at path with the declared all-text schema, or None
+    when there is nothing at path."""
     try:
-        df = spark.read.schema(declared_schema(table)).parquet(table_path(source, table))
-        df.schema  # resolve now so a missing or unreadable path is reported here
-        return df
-    except Exception as exc:  # unreadable member: skip it, keep landing the others
-        log.warning("skipping unreadable member %s at %s: %s", table, source, exc)
+        return spark.read.schema(declared_schema(table)).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def unreadable_file(exc: Exception) -> tuple[str, str] | None:
+    """The file whose content made a job fail, and what is wrong with it; None
+    when the job failed for another reason."""
+    cause = getattr(exc, "_origin", None) or getattr(exc, "java_exception", None)
+    while cause is not None:
+        found = re.match(r"\[FAILED_READ_FILE\.(?!FILE_NOT_EXIST)", cause.getMessage() or "")
+        if found:
+            reason = cause.getCause() or cause
+            # As in _metadata.file_path, where an empty authority is left out.
+            return re.sub(r"^(\w+:)///", r"\1/", cause.getMessageParameters()["path"]), reason.toString()
+        cause = cause.getCause()
+    return None
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], compression: str = "snappy") -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", compression)
      .partitionBy(*partition_cols).parquet(path))
@@ -84,22 +102,50 @@ def manifest(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def land_feeds(spark: SparkSession, source: str, bronze_dir: str, tables=tuple(MEMBER_COLUMNS)) -> dict[str, DataFrame]:
-    """Land every readable member: one copy of each line, partitioned by
-    operator and ingestion_date.  Returns the bronze tables as written."""
-    landed = {}
-    for t in tables:
-        df = read_landed(spark, source, t)
-        if df is None:
-            continue
+def land_member(df: DataFrame, bronze_dir: str, table: str) -> tuple[bool, dict[str, str]]:
+    """Land the readable files of one member.  Returns whether any line landed
+    from them, and what is wrong with each of the other files.
+
+    A failed write changes nothing, so it is repeated without the file that made
+    it fail; what fails for another reason is raised.  Lines that whole files no
+    longer give for their feeds stay as they landed earlier."""
+    path, skipped = f"{bronze_dir}/{table}", {}
+    earlier = read_if_present(df.sparkSession, path, table)
+    while True:
+        whole = df.where(~F.col("_metadata.file_path").isin(*skipped)) if skipped else df
+        lines = distinct_lines(whole)
+        if skipped and earlier is not None:
+            lines = lines.unionByName(only_feeds(earlier, feeds_of(whole)).join(lines, LINE_KEY, "left_anti"))
         try:
-            # A member that can't be read to its end fails as a whole, and what landed earlier stays.
-            write_partitioned(distinct_lines(df), f"{bronze_dir}/{t}", ["operator", "ingestion_date"])
+            write_partitioned(lines, path, FEED_KEY)
+            return not skipped or not whole.isEmpty(), skipped
         except Exception as exc:
-            log.warning("skipping member %s, which can't be read in full: %s", t, exc)
+            found = unreadable_file(exc)
+            if found is None or found[0] in skipped:
+                raise
+            log.warning("skipping unreadable file %s of member %s: %s", found[0], table, found[1])
+            skipped[found[0]] = found[1]
+
+
+def land_feeds(spark: SparkSession, source: str, bronze_dir: str,
+               tables=tuple(MEMBER_COLUMNS)) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Land every readable file: one copy of each line, partitioned by operator
+    and ingestion_date.  Returns the bronze tables of the members that landed, and
+    what was skipped (table_name, file, reason).  A member that never landed has an
+    empty bronze table."""
+    landed, skipped = {}, []
+    for t in tables:
+        df = read_if_present(spark, table_path(source, t), t)
+        if df is None:
+            log.warning("skipping member %s: nothing at %s", t, table_path(source, t))
+            skipped.append((t, table_path(source, t), "no such member"))
+            write_partitioned(spark.createDataFrame([], declared_schema(t)), f"{bronze_dir}/{t}", FEED_KEY)
             continue
-        landed[t] = read_bronze(spark, bronze_dir, t)
-    return landed
+        found, damaged = land_member(df, bronze_dir, t)
+        skipped += [(t, file, reason) for file, reason in damaged.items()]
+        if found:
+            landed[t] = read_bronze(spark, bronze_dir, t)
+    return landed, spark.createDataFrame(skipped, SKIPPED_COLUMNS)
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
