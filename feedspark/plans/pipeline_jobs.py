@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from feedspark.operators import gold as G
 from feedspark.operators import profile as P
+from feedspark.operators import remediate as M
 from feedspark.operators import validation as V
 from feedspark.operators.silver import SILVER_TABLES
 from feedspark.plans.analytics_jobs import SilverFeeds
@@ -33,7 +34,7 @@ from feedspark.plans.quality_jobs import Repairs
 from feedspark.plans.rule_config import disabled_rules
 from feedspark.plans.storage import lake_root
 from feedspark.sources.bronze import export_csv, land_feeds, manifest, read_bronze, replace_table, write_partitioned
-from feedspark.sources.landed import FEED_KEY, TABLES, LandedFeeds, feeds_of, only_feeds
+from feedspark.sources.landed import CHECK_COLUMNS, FEED_KEY, LINE_KEY, TABLES, LandedFeeds, feeds_of, only_feeds
 
 log = logging.getLogger(__name__)
 
@@ -318,16 +319,56 @@ def write_profiles(feeds: LandedFeeds, checked: V.CheckedFeeds, lake: str) -> Da
 
 
 def write_remediation(repairs: Repairs, lake: str) -> DataFrame:
-    spark = repairs.checked.spark
     for name, r in repairs.results().items():
-        keep = [c for c in r.table.columns if not c.startswith("_") and c not in ("failed", "n_critical", "n_warning", "n_info")]
-        write_partitioned(r.table.select(*keep), f"{lake}/remediation/tables/{name}", ["ingestion_date"])
-    log_df = repairs.log()
+        write_partitioned(unchecked(r.table), f"{lake}/remediation/tables/{name}", ["ingestion_date"])
+    return append_log(repairs.log(), lake)
+
+
+def unchecked(df: DataFrame) -> DataFrame:
+    """df without the columns that checking added."""
+    return df.select(*[c for c in df.columns if not c.startswith("_") and c not in CHECK_COLUMNS])
+
+
+def append_log(log_df: DataFrame, lake: str) -> DataFrame:
+    """Add rows to the action log, and export the whole log as CSV."""
     log_df.write.mode("append").parquet(f"{lake}/remediation/log")
-    export_csv(spark.read.parquet(f"{lake}/remediation/log"), f"{lake}/remediation/log_csv")
+    export_csv(log_df.sparkSession.read.parquet(f"{lake}/remediation/log"), f"{lake}/remediation/log_csv")
     return log_df
 
 
+def remediation_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None,
+                    enabled: set[str] | None = None, auto_remediate: bool = True) -> DataFrame:
+    """Apply every enabled repair, write the repaired tables and add to the action
+    log; returns this run's log rows (none when repairs are switched off)."""
+    lake = lake_root(spark, lake_dir)
+    checked = validate_and_store(spark, LandedFeeds(spark, feed_dir), lake, as_of)
+    log_df = write_remediation(Repairs(checked, enabled if auto_remediate else set()), lake)
+    return log_df.select("table_name", *M.LOG_COLUMNS, "remediation_timestamp")
+
+
+def manual_remediation(spark: SparkSession, feed_dir: str, rule_code: str = "ST-005", table_name: str | None = None,
+                       operator: str | None = None, ingestion_date=None, src_line: int | None = None,
+                       lake_dir: str | None = None) -> DataFrame:
+    """Apply one rule's repair to one chosen line or to all of its violations: write
+    the lines back to the repaired table, add to the action log, return the log rows."""
+    lake, name = lake_root(spark, lake_dir), M.REPAIRED_COLUMNS[rule_code][0]
+    repairs = Repairs(V.CheckedFeeds(LandedFeeds(spark, feed_dir)), {rule_code})
+    log_df = repairs.log().where(F.col("rule_code") == rule_code)
+    if src_line is not None:
+        log_df = log_df.where((F.col("operator") == operator) & (F.col("ingestion_date") == F.lit(ingestion_date).cast("date"))
+                              & (F.col("src_line") == src_line))
+    added = M.ADDED_COLUMNS.get(name, {})
+    table = repairs.checked.feeds.lines(name).withColumns({c: F.lit(v) for c, v in added.items()})
+    path = f"{lake}/remediation/tables/{name}"
+    if _exists(spark, path):
+        # Lines repaired before are the ones to go on from; feeds without any are taken as landed.
+        stored = spark.read.schema(table.schema).parquet(path).fillna(added).select(*table.columns)
+        table = stored.unionByName(table.join(F.broadcast(feeds_of(stored)), FEED_KEY, "left_anti"))
+    chosen = log_df.select(*LINE_KEY).distinct()
+    write_partitioned(M.repair_lines(table, repairs.results()[name].table, chosen, rule_code), path, ["ingestion_date"])
+    return append_log(log_df, lake).select(*M.LOG_COLUMNS)
+
+
 def record_metrics(feeds: LandedFeeds, checked: V.CheckedFeeds, lake: str) -> DataFrame:
     """Add the quality metrics of these feed versions to the stored series, in place
     of earlier ones of the same versions, and return them as stored."""

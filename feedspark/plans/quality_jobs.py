@@ -263,15 +263,6 @@ _LOG_SCHEMA = ("operator string, ingestion_date date, src_line bigint, record_id
                "original_value string, remediated_value string, remediation_action string")
 
 
-def remediation_run(spark: SparkSession, feed_dir: str, as_of=None, enabled: set[str] | None = None,
-                    auto_remediate: bool = True) -> DataFrame:
-    """Action log of every enabled repair (nothing when repairs are switched off)."""
-    repairs = Repairs(_checked(spark, feed_dir, as_of), enabled if auto_remediate else set())
-    cols = ["table_name", *LINE_KEY, "record_id", "rule_code", "original_value", "remediated_value",
-            "remediation_action", "remediation_timestamp"]
-    return repairs.log().select(*cols)
-
-
 def remediation_summary(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Per rule: violations, repairs logged, unresolved and the repaired share."""
     checked = _checked(spark, feed_dir, as_of)
@@ -283,21 +274,6 @@ def remediation_action_distribution(spark: SparkSession, feed_dir: str, actions:
     return M.remediation_action_distribution(Repairs(_checked(spark, feed_dir)).log(), actions)
 
 
-def manual_remediation(spark: SparkSession, feed_dir: str, rule_code: str = "ST-005", table_name: str | None = None,
-                       operator: str | None = None, ingestion_date=None, src_line: int | None = None) -> DataFrame:
-    """The log rows of one rule's repair, for one chosen line or for all of its violations."""
-    table_of = {"STOP-005": "stops", "STOP-007": "stops", "ROUTE-003": "routes", "TRIP-004": "trips",
-                "ST-005": "stop_times", "ST-007": "stop_times", "CAL-003": "calendar", "CAL-004": "calendar",
-                "SHP-003": "shapes"}
-    repairs = Repairs(_checked(spark, feed_dir), {rule_code})
-    res = repairs.results()[table_of[rule_code]]
-    log = res.log.select(*M.LOG_COLUMNS).where(F.col("rule_code") == rule_code)
-    if src_line is not None:
-        log = log.where((F.col("operator") == operator) & (F.col("ingestion_date") == F.lit(ingestion_date).cast("date"))
-                        & (F.col("src_line") == src_line))
-    return log
-
-
 # --------------------------------------------------------------- monitoring
 
 def _metrics(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:

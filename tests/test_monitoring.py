@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from feedspark.operators import monitor as N
+from feedspark.plans import pipeline_jobs as PJ
 from feedspark.plans import quality_jobs as Q
 from feedspark.plans import validation_jobs as VJ
 
@@ -73,7 +74,7 @@ def test_threshold_alert_history(spark):
 def test_repair_logs_cover_violations_they_fix(spark, data_root):
     feed_dir = os.path.join(data_root, "odd")
     v = VJ.feed_validation(spark, feed_dir).toPandas()
-    log = Q.remediation_run(spark, feed_dir).toPandas()
+    log = PJ.remediation_run(spark, feed_dir).toPandas()
     assert log.remediation_timestamp.nunique() == 1
     for code in ("TRIP-004", "ST-007", "CAL-003", "CAL-004"):
         assert (log.rule_code == code).sum() == (v.rule_code == code).sum(), code
