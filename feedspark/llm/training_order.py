@@ -13,6 +13,7 @@ zeros up to the fixed length, and a zero at the end.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,19 +83,26 @@ def _sequences(spec: Broadcast, length: int, width: str):
     return cut
 
 
+def largest_id(tokenizer: str) -> int:
+    """The largest token id of a tokenizer file's text, special tokens included."""
+    parsed = json.loads(tokenizer)
+    return max([*parsed["model"]["vocab"].values(), *(t["id"] for t in parsed["added_tokens"])])
+
+
 def write_training_order(docs: DataFrame, path: str, tokenizer_path: str, *, key: str = "doc_id", text: str = "text", length: int = 512,
-                         shard_rows: int = 32_768, secret: int = 2027, vocabulary: int = 65_536) -> DataFrame:
+                         shard_rows: int = 32_768, secret: int = 2027) -> DataFrame:
     """Write the shards to path/shard=N and return where everything is: key, part
     (the sequence's number in its document), n_tokens, slot, shard and offset, the
     byte at which its record begins in the shard.
 
-    Tokens take two bytes if vocabulary is at most 65,536, else four.  Texts without
+    Tokens take two bytes if all ids of the tokenizer fit, else four.  Texts without
     tokens, also null ones, have no sequence; rows repeated under one key have
     theirs each.  An existing path is an error.
     """
-    width = "<u2" if vocabulary <= 1 << 16 and length < 1 << 16 else "<u4"
+    tokenizer = read_tokenizer(tokenizer_path)
+    width = "<u2" if max(largest_id(tokenizer), length) < 1 << 16 else "<u4"
     item = np.dtype(width).itemsize
-    spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
     texts = docs.select(F.col(key), F.col(text).cast("binary"))
     cut = stored(texts.mapInArrow(_sequences(spec, length, width), f"key {dict(docs.dtypes)[key]}, part int, n_tokens int, record binary"), "sequences")
     # A sequence's number is its place in its file, after all files before it: no shuffle is needed.

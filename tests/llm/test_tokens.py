@@ -2,6 +2,7 @@
 
 import glob
 import hashlib
+import json
 import os
 import random
 
@@ -85,3 +86,16 @@ def test_training_files_hold_every_sequence_at_its_slot(spark, path, texts, scra
             assert record[0] == r.n_tokens == len(want) and record[1:1 + len(want)].tolist() == want and record[-1] == 0
         here = sorted((r for r in index if r.shard == shard), key=lambda r: r.slot)
         assert [len(s) for s in training_order.read_slots(data, 16, start=3)] == [r.n_tokens for r in here[3:]]
+
+
+def test_training_files_keep_ids_beyond_two_bytes(spark, path, scratch_dir):
+    # A special token made up for the test.
+    spec = json.loads(words.read_tokenizer(path))
+    spec["added_tokens"].append({"id": 70_000, "content": "<far>"})
+    larger, out = os.path.join(scratch_dir, "larger.json"), os.path.join(scratch_dir, "order")
+    with open(larger, "w", encoding="utf-8") as file:
+        json.dump(spec, file)
+    docs = spark.createDataFrame([(1, "<far>")], "doc_id long, text string")
+    (row,) = training_order.write_training_order(docs, out, larger, length=4).collect()
+    (file,) = glob.glob(f"{out}/shard={row.shard}/part-*")
+    assert [s.tolist() for s in training_order.read_slots(open(file, "rb").read(), 4, width="<u4")] == [[70_000]]
