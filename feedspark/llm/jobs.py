@@ -9,12 +9,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.llm import bpe, host_reputation, metric_tree, mixing, multi_index, quality_gam, simhash_anchors, stratified_shards, token_counts, training_order
+from feedspark.llm import bpe, host_reputation, metric_tree, mixing, multi_index, phrases, quality_gam, simhash_anchors, stratified_shards, token_alignment, token_counts, toxicity, training_order
 from feedspark.llm.shared import stored
 from feedspark.plans.storage import checkpoint_root
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOKENIZER = "word_bpe_49k.json"
+#: Tokenizers of two models whose token ids are compared.
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A document of at least this quality score is kept.
 GOOD = 0.3
 CONTEXT = 2048
@@ -24,9 +26,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+def tokenizer_file(tokenizer_dir: str | None = None, name: str = TOKENIZER) -> str:
     """The tokenizer's path in tokenizer_dir, by default in the folder that TOKENIZER_DIR names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +99,22 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     count = token_counts.token_count(spark, F.col("text"), tokenizer_file(tokenizer_dir))
     counted = table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, with its toxic passages; learnt from labels.toxic as quality_model learns quality."""
+    docs, held_out = table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out))
+    judged = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("found"))
+    return judged.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.passages")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are in the corpus."""
+    found = token_alignment.link_counts(table(spark, folder, "documents"), *(tokenizer_file(tokenizer_dir, name) for name in ALIGNED))
+    return found.select(F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest word collocations of each language."""
+    return phrases.collocations(table(spark, folder, "documents"))
