@@ -33,6 +33,7 @@ from feedspark.plans.analytics_jobs import SilverFeeds
 from feedspark.plans.quality_jobs import Repairs
 from feedspark.plans.rule_config import disabled_rules
 from feedspark.plans.storage import lake_root
+from feedspark.sources import published
 from feedspark.sources.bronze import export_csv, land_feeds, manifest, read_bronze, replace_table, write_partitioned
 from feedspark.sources.landed import CHECK_COLUMNS, FEED_KEY, LINE_KEY, TABLES, LandedFeeds, feeds_of, only_feeds
 
@@ -89,6 +90,31 @@ def feed_landing(spark: SparkSession, feed_dir: str, lake_dir: str | None = None
     return spark.read.parquet(f"{lake}/bronze_manifest")
 
 
+def published_feed_landing(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Land feeds as operators published them, from the text of their CSV files (the
+    table feed_files), as bronze; returns the landed records.
+
+    Files that were cut off in transfer don't land.  published_manifest lists every
+    member file with its state and its number of records."""
+    lake = lake_root(spark, lake_dir)
+    files = published.published_files(spark.read.parquet(f"{feed_dir}/feed_files.parquet"))
+    state = files.select("table_name", *FEED_KEY, "ingestion_timestamp", "file_size", "whole")
+    landed = []
+    for t in TABLES:
+        lines = published.as_member_lines(published.records(files.where((F.col("table_name") == t) & F.col("whole"))), t)
+        write_partitioned(lines, f"{lake}/bronze/{t}", FEED_KEY)
+        stored = spark.read.schema(lines.schema).parquet(f"{lake}/bronze/{t}")
+        # Partitions of other feeds, and of files that don't land now, stay as they are.
+        now = state.where((F.col("table_name") == t) & F.col("whole")).select(*FEED_KEY, "ingestion_timestamp")
+        landed.append(published.as_records(stored.join(F.broadcast(now), [*FEED_KEY, "ingestion_timestamp"], "left_semi"), t))
+    found = published.union(landed)
+    counts = found.groupBy("table_name", *FEED_KEY).agg(F.count(F.lit(1)).alias("records"))
+    listed = state.join(counts, ["table_name", *FEED_KEY], "left").select(
+        "table_name", *FEED_KEY, "file_size", F.when(F.col("whole"), "landed").otherwise("cut off").alias("state"), F.coalesce("records", F.lit(0)).alias("records"))
+    listed.write.mode("overwrite").parquet(f"{lake}/published_manifest")
+    return found
+
+
 # ------------------------------------------------------------- validation
 
 PARTITIONS = ["ingestion_date", "operator"]
