@@ -44,7 +44,7 @@ def flag(code: str) -> str:
     return "_f_" + code.replace("-", "_")
 
 
-def _key_match(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str, name: str) -> DataFrame:
+def with_key_match(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str, name: str) -> DataFrame:
     """Left-join a boolean ``name`` that is true when child_col equals some
     non-null parent_col of the same feed (exact text; null matches nothing)."""
     keys = (
@@ -56,7 +56,7 @@ def _key_match(child: DataFrame, parent: DataFrame, child_col: str, parent_col:
     return child.join(keys, [*FEED_KEY, child_col], "left")
 
 
-def _presence(child: DataFrame, parents: Iterable[DataFrame], name: str) -> DataFrame:
+def with_presence(child: DataFrame, parents: Iterable[DataFrame], name: str) -> DataFrame:
     """Left-join a boolean ``name``: the feed has lines in some parent table."""
     feeds = reduce(DataFrame.unionByName, [feeds_of(p) for p in parents]).distinct()
     # One row per feed: broadcast, never a shuffle on the few feed keys.
@@ -113,8 +113,8 @@ def stop_flags(feeds: LandedFeeds, codes: set[str], custom: Iterable[CustomRule]
         out[flag("STOP-006")] = F.col("_n_same_id") > 1
     if "REF-004" in codes:
         st = feeds.raw("stop_times")
-        s = _key_match(s, st, "stop_id", "stop_id", "_used")
-        s = _presence(s, [st], "_has_st")
+        s = with_key_match(s, st, "stop_id", "stop_id", "_used")
+        s = with_presence(s, [st], "_has_st")
         out[flag("REF-004")] = _missing("_has_st") | _missing("_used")
     s = s.withColumns(_chosen(out, codes))
     return _custom(s, "stops", custom)
@@ -130,8 +130,8 @@ def route_flags(feeds: LandedFeeds, codes: set[str], custom: Iterable[CustomRule
     }
     if codes & {"ROUTE-002", "REF-001"}:
         agency = feeds.raw("agency")
-        r = _key_match(r, agency, "agency_id", "agency_id", "_agency_ok")
-        r = _presence(r, [agency], "_has_agency")
+        r = with_key_match(r, agency, "agency_id", "agency_id", "_agency_ok")
+        r = with_presence(r, [agency], "_has_agency")
         unknown = _missing("_agency_ok")
         out[flag("ROUTE-002")] = F.when(_present("_has_agency"), unknown).otherwise(is_blank("agency_id"))
         out[flag("REF-001")] = _present("_has_agency") & unknown
@@ -145,8 +145,8 @@ def route_flags(feeds: LandedFeeds, codes: set[str], custom: Iterable[CustomRule
         out[flag("ROUTE-005")] = F.coalesce(F.col("src_line") > F.col("_first_line"), F.lit(False))
     if "REF-003" in codes:
         trips = feeds.raw("trips")
-        r = _key_match(r, trips, "route_id", "route_id", "_route_used")
-        r = _presence(r, [trips], "_has_trips")
+        r = with_key_match(r, trips, "route_id", "route_id", "_route_used")
+        r = with_presence(r, [trips], "_has_trips")
         out[flag("REF-003")] = _missing("_has_trips") | _missing("_route_used")
     r = r.withColumns(_chosen(out, codes))
     return _custom(r, "routes", custom)
@@ -161,19 +161,19 @@ def trip_flags(feeds: LandedFeeds, codes: set[str], custom: Iterable[CustomRule]
     }
     if "TRIP-002" in codes:
         routes = feeds.raw("routes")
-        t = _key_match(t, routes, "route_id", "route_id", "_route_ok")
-        t = _presence(t, [routes], "_has_routes")
+        t = with_key_match(t, routes, "route_id", "route_id", "_route_ok")
+        t = with_presence(t, [routes], "_has_routes")
         out[flag("TRIP-002")] = _present("_has_routes") & _missing("_route_ok")
     if "TRIP-003" in codes:
         cal, cd = feeds.raw("calendar"), feeds.raw("calendar_dates")
         services = cal.select(*FEED_KEY, "service_id").unionByName(cd.select(*FEED_KEY, "service_id"))
-        t = _key_match(t, services, "service_id", "service_id", "_service_ok")
-        t = _presence(t, [cal, cd], "_has_services")
+        t = with_key_match(t, services, "service_id", "service_id", "_service_ok")
+        t = with_presence(t, [cal, cd], "_has_services")
         out[flag("TRIP-003")] = _present("_has_services") & _missing("_service_ok")
     if "TRIP-004" in codes:
         shapes = feeds.raw("shapes")
-        t = _key_match(t, shapes, "shape_id", "shape_id", "_shape_ok")
-        t = _presence(t, [shapes], "_has_shapes")
+        t = with_key_match(t, shapes, "shape_id", "shape_id", "_shape_ok")
+        t = with_presence(t, [shapes], "_has_shapes")
         out[flag("TRIP-004")] = _present("_has_shapes") & ~is_blank("shape_id") & _missing("_shape_ok")
     t = t.withColumns(_chosen(out, codes))
     return _custom(t, "trips", custom)
@@ -196,13 +196,13 @@ def stop_time_flags(feeds: LandedFeeds, codes: set[str], custom: Iterable[Custom
     # windows below keep a single shuffle on (feed, trip_id).
     if "ST-002" in codes:
         stops = feeds.raw("stops")
-        st = _key_match(st, stops, "stop_id", "stop_id", "_stop_ok")
-        st = _presence(st, [stops], "_has_stops")
+        st = with_key_match(st, stops, "stop_id", "stop_id", "_stop_ok")
+        st = with_presence(st, [stops], "_has_stops")
         out[flag("ST-002")] = _present("_has_stops") & _missing("_stop_ok")
     if codes & {"ST-001", "REF-002"}:
         trips = feeds.raw("trips")
-        st = _key_match(st, trips, "trip_id", "trip_id", "_trip_ok")
-        st = _presence(st, [trips], "_has_trips")
+        st = with_key_match(st, trips, "trip_id", "trip_id", "_trip_ok")
+        st = with_presence(st, [trips], "_has_trips")
         out[flag("ST-001")] = _present("_has_trips") & _missing("_trip_ok")
         out[flag("REF-002")] = out[flag("ST-001")]
     if codes & {"ST-006", "ST-007", "ST-008"}:
@@ -263,8 +263,8 @@ def shape_flags(feeds: LandedFeeds, codes: set[str], custom: Iterable[CustomRule
     out = {}
     if "SHP-001" in codes:
         trips = feeds.raw("trips")
-        sh = _key_match(sh, trips, "shape_id", "shape_id", "_shape_used")
-        sh = _presence(sh, [trips], "_has_trips")
+        sh = with_key_match(sh, trips, "shape_id", "shape_id", "_shape_used")
+        sh = with_presence(sh, [trips], "_has_trips")
         out[flag("SHP-001")] = _present("_has_trips") & _missing("_shape_used")
     if codes & {"SHP-002", "SHP-003"}:
         shape = [*FEED_KEY, "shape_id"]
@@ -288,8 +288,8 @@ def agency_flags(feeds: LandedFeeds, codes: set[str], custom: Iterable[CustomRul
     a = feeds.lines("agency")
     if "REF-005" in codes:
         routes = feeds.raw("routes")
-        a = _key_match(a, routes, "agency_id", "agency_id", "_agency_used")
-        a = _presence(a, [routes], "_has_routes")
+        a = with_key_match(a, routes, "agency_id", "agency_id", "_agency_used")
+        a = with_presence(a, [routes], "_has_routes")
         a = a.withColumn(flag("REF-005"), _missing("_has_routes") | _missing("_agency_used"))
     return _custom(a, "agency", custom)
 
@@ -305,17 +305,6 @@ def failed_codes(codes: Iterable[str]) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(flag(c)), F.lit(c)) for c in codes]))
 
 
-def emit(flags: DataFrame, table: str, codes: Iterable[str], custom: Iterable[CustomRule] = (), extra: Iterable[Column] = ()) -> DataFrame:
-    """One row per (line, failed rule) with the checked table and severity."""
-    codes = list(codes)
-    if not codes:
-        return empty_violations(flags.sparkSession)
-    return (
-        flags.select(F.lit(table).alias("table_name"), *LINE_KEY, *extra, F.explode(failed_codes(codes)).alias("rule_code"))
-        .withColumn("severity", severity_of(F.col("rule_code"), custom))
-    )
-
-
 VIOLATION_COLUMNS = ["table_name", "operator", "ingestion_date", "src_line", "rule_code", "severity"]
 
 

@@ -153,11 +153,11 @@ def route_timetable_grid(trips: DataFrame, stop_times: DataFrame, stops: DataFra
         .groupBy(*group, "trip_id")
         .agg(F.array_sort(F.collect_list(F.struct("s", "src_line", "stop_id", "departure_time"))).alias("rows"))
     )
-    # First line per sequence (the array is sorted by sequence, then src_line).
-    first_per_seq = F.filter("rows", lambda x, i: (i == 0) | (F.element_at("rows", i)["s"] != x["s"]))
+    # Last line per sequence (the array is sorted by sequence, then src_line).
+    last_per_seq = F.filter("rows", lambda x, i: (i == F.size("rows") - 1) | (F.get("rows", i + 1)["s"] != x["s"]))
     per_trip = rows.select(
         *group, "trip_id", F.size("rows").alias("_n"), "rows",
-        F.map_from_entries(F.transform(first_per_seq, lambda x: F.struct(x["s"], x["departure_time"]))).alias("cells"),
+        F.map_from_entries(F.transform(last_per_seq, lambda x: F.struct(x["s"], x["departure_time"]))).alias("cells"),
     )
     # Reference trip per route and direction, and its stop rows.
     ref = per_trip.groupBy(*group).agg(

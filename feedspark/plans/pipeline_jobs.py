@@ -28,14 +28,15 @@ from feedspark.operators import gold as G
 from feedspark.operators import profile as P
 from feedspark.operators import remediate as M
 from feedspark.operators import validation as V
+from feedspark.operators.consistent import drop_counts, drop_reasons
 from feedspark.operators.silver import SILVER_TABLES
 from feedspark.plans.analytics_jobs import SilverFeeds
 from feedspark.plans.quality_jobs import Repairs
 from feedspark.plans.rule_config import disabled_rules
 from feedspark.plans.storage import lake_root
 from feedspark.sources import published
-from feedspark.sources.bronze import export_csv, land_feeds, manifest, read_bronze, replace_table, write_partitioned
-from feedspark.sources.landed import CHECK_COLUMNS, FEED_KEY, LINE_KEY, TABLES, LandedFeeds, feeds_of, only_feeds
+from feedspark.sources.bronze import export_csv, export_members, land_feeds, manifest, read_bronze, replace_table, write_partitioned
+from feedspark.sources.landed import CHECK_COLUMNS, FEED_KEY, LINE_KEY, MEMBER_COLUMNS, TABLES, LandedFeeds, feeds_of, only_feeds
 
 log = logging.getLogger(__name__)
 
@@ -278,6 +279,24 @@ def gold_csv_export(spark: SparkSession, feed_dir: str, tables=None, lake_dir: s
     return reduce(DataFrame.unionByName, rows)
 
 
+def consistent_feed_export(spark: SparkSession, feed_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish each operator's current feed as CSV members (export/feeds/<table>/operator=..)
+    that fail no critical rule; returns how many lines of each were left out, and why."""
+    lake = lake_root(spark, lake_dir)
+    stage = f"{lake}/staging/consistent-{uuid.uuid4().hex}"
+
+    def store(lines: DataFrame, table: str) -> DataFrame:
+        lines.write.parquet(f"{stage}/{table}")
+        return spark.read.schema(lines.schema).parquet(f"{stage}/{table}")
+
+    tables = drop_reasons(V.CheckedFeeds(LandedFeeds(spark, feed_dir).current()), store)
+    for t, lines in tables.items():
+        columns = MEMBER_COLUMNS[t]
+        present = lines.groupBy("operator").agg(F.array_compact(F.array(*[F.when(F.max(F.col(c).isNotNull()), F.lit(c)) for c in columns])).alias("columns"))
+        export_members(lines.where(F.col("dropped").isNull()), present.where(F.size("columns") > 0), f"{lake}/export/feeds/{t}")
+    return drop_counts(tables)
+
+
 # --------------------------------------------------------------- full run
 
 def full_feed_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None,

@@ -156,6 +156,25 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
 
 
+def export_members(lines: DataFrame, present: DataFrame, path: str) -> None:
+    """Write one table's lines as CSV members, one folder for each operator, replacing the earlier export.
+
+    present has a row for each operator with columns, the names of its member's columns.
+    Operators with the same columns are written together, under that header, in file order."""
+    spark = lines.sparkSession
+    headers = [r.columns for r in present.select("columns").distinct().collect()]
+    mode = "overwrite"
+    for header in sorted(headers):
+        same = present.where(F.col("columns") == F.array(*map(F.lit, header))).select("operator")
+        ordered = lines.join(F.broadcast(same), "operator", "left_semi").select(*header, "operator", "src_line").repartitionByRange("operator", "src_line")
+        # The writer needs each operator's rows together; src_line keeps them in file order.
+        (ordered.sortWithinPartitions("operator", "src_line").drop("src_line").write.mode(mode).partitionBy("operator")
+         .options(header=True, escape='"', emptyValue="", nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+        mode = "append"
+    if not headers:
+        spark.createDataFrame([], lines.schema).write.mode("overwrite").csv(path)
+
+
 def read_member_csv(spark: SparkSession, path: str, table: str, operator: str, ingestion_date,
                     ingestion_timestamp) -> DataFrame:
     """One feed member published as CSV text (header line first), read with

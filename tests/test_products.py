@@ -143,7 +143,7 @@ def test_timetable_grid_matches_brute_force(spark, data_root):
 
         def dep(trip, seq):
             m = rows_[(rows_.trip_id == trip) & (rows_.stop_sequence.fillna(0) == seq)].sort_values("src_line")
-            return None if m.empty else m.departure_time.iloc[0]
+            return None if m.empty else m.departure_time.iloc[-1]
 
         def hm(t):
             try:
