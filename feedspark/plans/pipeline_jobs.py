@@ -34,6 +34,7 @@ from feedspark.plans.analytics_jobs import SilverFeeds
 from feedspark.plans.quality_jobs import Repairs
 from feedspark.plans.rule_config import disabled_rules
 from feedspark.plans.storage import lake_root
+from feedspark.plans.switches import ALL, switch, switches
 from feedspark.sources import published
 from feedspark.sources.bronze import export_csv, export_members, land_feeds, manifest, read_bronze, replace_table, write_partitioned
 from feedspark.sources.landed import CHECK_COLUMNS, FEED_KEY, LINE_KEY, MEMBER_COLUMNS, TABLES, LandedFeeds, feeds_of, only_feeds
@@ -170,10 +171,10 @@ def validate_and_store(spark: SparkSession, feeds: LandedFeeds, base: str, as_of
 # ------------------------------------------------------------------ silver
 
 def write_silver(silver: SilverFeeds, base: str) -> dict[str, StructType]:
-    """Write the silver tables; returns their schemas."""
+    """Write the silver tables in place of the earlier ones; returns their schemas."""
     tables = {t: silver.table(t) for t in [*SILVER_TABLES, "enriched_stop_times"]}
     for t, df in tables.items():
-        write_partitioned(df, f"{base}/silver/{t}", PARTITIONS)
+        replace_table(df, f"{base}/silver/{t}", PARTITIONS)
     return {t: df.schema for t, df in tables.items()}
 
 
@@ -181,7 +182,7 @@ def silver_build(spark: SparkSession, feed_dir: str, lake_dir: str | None = None
     """Drop quarantined lines, standardise and join, write the silver layer;
     report lines, quarantined lines and silver rows per table and feed."""
     lake = lake_root(spark, lake_dir)
-    checked = validate_and_store(spark, LandedFeeds(spark, feed_dir), lake, as_of)
+    checked = validate_and_store(spark, LandedFeeds(spark, feed_dir), lake, as_of, f"{lake}/rule_config")
     write_silver(SilverFeeds(checked.feeds, checked), lake)
     return silver_report(spark, checked, lake)
 
@@ -200,7 +201,8 @@ def silver_report(spark: SparkSession, checked: V.CheckedFeeds, lake: str) -> Da
 
 def write_gold(silver: SilverFeeds, lake: str, tables=G.GOLD_TABLES) -> DataFrame:
     """Write each gold table as Parquet and as CSV with a header, replacing
-    the previous ones; a table whose inputs are all empty is not built."""
+    the previous ones; a table whose inputs are all empty isn't built, and an
+    earlier one is emptied."""
     spark = silver.landed.spark
     inputs = {
         "route_summary": ["routes", "trips", "stop_times", "calendar", "agency"],
@@ -213,6 +215,8 @@ def write_gold(silver: SilverFeeds, lake: str, tables=G.GOLD_TABLES) -> DataFram
     built = []
     for name in tables:
         if all(silver.is_empty(t) for t in inputs[name]):
+            if _exists(spark, f"{lake}/gold/{name}"):
+                silver.gold(name).limit(0).write.mode("overwrite").parquet(f"{lake}/gold/{name}")
             continue
         silver.gold(name).write.mode("overwrite").parquet(f"{lake}/gold/{name}")
         stored = spark.read.parquet(f"{lake}/gold/{name}")
@@ -232,7 +236,7 @@ def gold_build(spark: SparkSession, feed_dir: str, lake_dir: str | None = None,
     # Validated silver rows of the current feeds are staged once, so the six
     # gold tables read them instead of re-running the rules each.
     stage = f"{lake}/staging/gold_build-{uuid.uuid4().hex}"
-    checked = validate_and_store(spark, current, stage, as_of)
+    checked = validate_and_store(spark, current, stage, as_of, f"{lake}/rule_config")
     schemas = write_silver(SilverFeeds(current, checked), stage)
     return write_gold(StoredSilverFeeds(spark, stage, schemas), lake)
 
@@ -241,10 +245,11 @@ def gold_table_totals(spark: SparkSession, feed_dir: str, lake_dir: str | None =
     """Number of gold tables, their total rows and when they were last written
     (builds them first when the lake has none)."""
     lake = lake_root(spark, lake_dir)
-    present = [t for t in G.GOLD_TABLES if _exists(spark, f"{lake}/gold/{t}")]
+    built = lambda: [t for t in G.GOLD_TABLES if _exists(spark, path := f"{lake}/gold/{t}") and not spark.read.parquet(path).isEmpty()]
+    present = built()
     if not present:
         gold_build(spark, feed_dir, lake).collect()
-        present = [t for t in G.GOLD_TABLES if _exists(spark, f"{lake}/gold/{t}")]
+        present = built()
     parts = [spark.read.parquet(f"{lake}/gold/{t}").select(F.col("_metadata.file_modification_time").alias("m"))
              for t in present]
     rows = reduce(DataFrame.unionByName, parts)
@@ -316,7 +321,7 @@ def full_feed_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = Non
     if landed.isEmpty():
         return reduce(DataFrame.unionByName, steps)
     bronze = LandedFeeds(spark, f"{lake}/bronze", reader=read_bronze)
-    checked = validate_and_store(spark, bronze, lake, as_of, rule_config)
+    checked = validate_and_store(spark, bronze, lake, as_of, rule_config or f"{lake}/rule_config")
     products = write_validation(checked, lake)
     for name, df in products.items():
         record("validation", df.agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name)))
@@ -328,7 +333,7 @@ def full_feed_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = Non
     profile = write_profiles(bronze, checked, lake)
     record("profile", profile.agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit("column_profile")))
     if auto_remediate:
-        log_df = write_remediation(Repairs(checked), lake)
+        log_df = write_remediation(Repairs(checked, stored_repairs(spark, lake)), lake)
         record("remediation", log_df.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")))
     alerts = write_monitoring(spark, bronze, checked, lake, as_of)
     record("monitoring", alerts.agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit("alerts")))
@@ -381,16 +386,39 @@ def append_log(log_df: DataFrame, lake: str) -> DataFrame:
     return log_df
 
 
-def remediation_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None,
-                    enabled: set[str] | None = None, auto_remediate: bool = True) -> DataFrame:
-    """Apply every enabled repair, write the repaired tables and add to the action
-    log; returns this run's log rows (none when repairs are switched off)."""
+def stored_repairs(spark: SparkSession, lake: str) -> set[str]:
+    """Rules whose repairs are switched on; none if repairs are off altogether."""
+    states = switches(spark, f"{lake}/repair_config")
+    return {code for code in M.REPAIRS if states.get(code, True)} if states.get(ALL, True) else set()
+
+
+def remediation_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None, enabled: set[str] | None = None) -> DataFrame:
+    """Apply repairs, write the repaired tables and add to the action log; returns
+    this run's log rows.  Repairs are those of enabled, by default those switched on
+    in the lake (remediation_rule_config); none gives no rows."""
     lake = lake_root(spark, lake_dir)
     checked = validate_and_store(spark, LandedFeeds(spark, feed_dir), lake, as_of)
-    log_df = write_remediation(Repairs(checked, enabled if auto_remediate else set()), lake)
+    log_df = write_remediation(Repairs(checked, stored_repairs(spark, lake) if enabled is None else enabled), lake)
     return log_df.select("table_name", *M.LOG_COLUMNS, "remediation_timestamp")
 
 
+def remediation_rule_config(spark: SparkSession, feed_dir: str, switch_name: str | None = None, enabled: bool | None = None,
+                            lake_dir: str | None = None, as_of=None) -> DataFrame:
+    """Switch one rule's repair, or ALL repairs, on or off for later runs, if one is given;
+    returns every repair with its switch, the switch over all, and the lines it would meet."""
+    path = f"{lake_root(spark, lake_dir)}/repair_config"
+    if switch_name is not None and enabled is not None:
+        if switch_name != ALL and switch_name not in M.REPAIRS:
+            raise ValueError(f"no repair for {switch_name}")
+        switch(spark, path, switch_name, enabled)
+    states = switches(spark, path)
+    repairs = spark.createDataFrame([(code, name, states.get(code, True), states.get(ALL, True)) for code, name in sorted(M.REPAIR_NAMES.items())],
+                                    "rule_code string, repair string, enabled boolean, globally_enabled boolean")
+    failing = V.CheckedFeeds(LandedFeeds(spark, feed_dir), as_of=as_of).violations(only=M.REPAIRS)
+    found = failing.groupBy("rule_code").agg(F.count(F.lit(1)).alias("violations"))
+    return repairs.join(F.broadcast(found), "rule_code", "left").withColumn("violations", F.coalesce("violations", F.lit(0)))
+
+
 def manual_remediation(spark: SparkSession, feed_dir: str, rule_code: str = "ST-005", table_name: str | None = None,
                        operator: str | None = None, ingestion_date=None, src_line: int | None = None,
                        lake_dir: str | None = None) -> DataFrame:
@@ -399,6 +427,8 @@ def manual_remediation(spark: SparkSession, feed_dir: str, rule_code: str = "ST-
     lake, name = lake_root(spark, lake_dir), M.REPAIRED_COLUMNS[rule_code][0]
     repairs = Repairs(V.CheckedFeeds(LandedFeeds(spark, feed_dir)), {rule_code})
     log_df = repairs.log().where(F.col("rule_code") == rule_code)
+    if table_name is not None and table_name != name:
+        return log_df.limit(0).select(*M.LOG_COLUMNS)  # the rule has no lines there
     if src_line is not None:
         log_df = log_df.where((F.col("operator") == operator) & (F.col("ingestion_date") == F.lit(ingestion_date).cast("date"))
                               & (F.col("src_line") == src_line))

@@ -1,52 +1,31 @@
-"""Persisted rule switches.
-
-The configuration is a small JSON dataset of (rule_code, enabled) rows kept
-next to the lake, read and written through Spark so it lives on whatever
-file system the cluster shares.  A rule without a row is on.
-"""
+"""The rule catalogue with stored switches (see :mod:`feedspark.plans.switches`)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedspark.operators.rules import RULES
-
-CONFIG_SCHEMA = "rule_code string, enabled boolean"
-
-
-def read_rule_config(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(CONFIG_SCHEMA).json(path)
-    except Exception:  # no configuration written yet: every rule is on
-        return spark.createDataFrame([], CONFIG_SCHEMA)
+from feedspark.operators.rules import RULES, RULES_BY_CODE
+from feedspark.plans.switches import switch, switched_off
 
 
 def disabled_rules(spark: SparkSession, path: str) -> set[str]:
-    """Codes switched off (a bounded list: one row per rule at most)."""
-    rows = read_rule_config(spark, path).where(~F.col("enabled")).select("rule_code").distinct().collect()
-    return {r.rule_code for r in rows}
+    """Codes of the rules switched off."""
+    return switched_off(spark, path)
 
 
-def set_rule_enabled(spark: SparkSession, path: str, rule_code: str, enabled: bool) -> DataFrame:
-    """Switch a rule on or off and persist the whole configuration."""
-    current = {r.code: True for r in RULES}
-    for row in read_rule_config(spark, path).collect():
-        current[row.rule_code] = bool(row.enabled)
-    current[rule_code] = enabled
-    cfg = spark.createDataFrame(sorted(current.items()), CONFIG_SCHEMA)
-    # Materialise before overwriting the folder the rows were read from.
-    cfg = spark.createDataFrame(cfg.collect(), CONFIG_SCHEMA)
-    cfg.coalesce(1).write.mode("overwrite").json(path)
-    return cfg
+def set_rule_enabled(spark: SparkSession, path: str, rule_code: str, enabled: bool) -> None:
+    """Switch a rule on or off for later runs."""
+    if rule_code not in RULES_BY_CODE:
+        raise ValueError(f"no rule is called {rule_code}")
+    switch(spark, path, rule_code, enabled)
 
 
 def rule_catalogue(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Every rule with its severity, table, description, the other member files it
     consults and its enabled flag."""
-    rules = spark.createDataFrame(
-        [(r.code, r.severity, r.table, r.description, sorted(f"{t}.txt" for t in r.depends_on)) for r in RULES],
-        "rule_code string, severity string, table_name string, description string, required_files array<string>",
+    off = disabled_rules(spark, path) if path else set()
+    return spark.createDataFrame(
+        [(r.code, r.severity, r.table, r.description, sorted(f"{t}.txt" for t in r.depends_on), r.code not in off) for r in RULES],
+        "rule_code string, severity string, table_name string, description string, required_files array<string>, enabled boolean",
     )
-    cfg = read_rule_config(spark, path) if path else spark.createDataFrame([], CONFIG_SCHEMA)
-    return rules.join(cfg, "rule_code", "left").withColumn("enabled", F.coalesce("enabled", F.lit(True)))
