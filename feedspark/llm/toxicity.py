@@ -177,7 +177,7 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
                 words = set(_WORD.findall((body.as_py() or "").lower()))
                 held[bad].update({b for w in words for b in beginnings(w)} | {""})
             for bad, found in held.items():
-                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array([bad] * len(found)), pa.array(found.values(), pa.int64())], ["start", "bad", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array([bad] * len(found), pa.bool_()), pa.array(found.values(), pa.int64())], ["start", "bad", "n"])
 
     texts = known.where(~F.col("_aside")).select("_text", "_bad").mapInArrow(counted, "start string, bad boolean, n long").groupBy("start").agg(
         F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("toxic"), F.sum(F.when(F.col("bad"), 0).otherwise(F.col("n"))).alias("harmless"))

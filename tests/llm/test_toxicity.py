@@ -63,3 +63,15 @@ def test_nothing_to_learn_from(spark):
         model = toxicity.train(texts, known)
         scores = {r.s for r in docs.select(toxicity.toxicity(F.col("text"), model).score.alias("s")).collect()}
         assert len(scores) == 1 and 0 <= scores.pop() <= 1
+
+
+def test_batches_with_one_kind_of_text(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of a few") for i in range(12)], "doc_id long, text string")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, 1)
+    try:
+        model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")))
+    finally:
+        spark.conf.set(name, usual)
+    assert 0 < model.share < 0.5
