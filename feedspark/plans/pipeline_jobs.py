@@ -34,7 +34,7 @@ from feedspark.plans.analytics_jobs import SilverFeeds
 from feedspark.plans.quality_jobs import Repairs
 from feedspark.plans.rule_config import disabled_rules
 from feedspark.plans.storage import lake_root
-from feedspark.plans.switches import ALL, switch, switches
+from feedspark.plans.switches import ALL, store_switch, switches
 from feedspark.sources import published
 from feedspark.sources.bronze import export_csv, export_members, land_feeds, manifest, read_bronze, replace_table, write_partitioned
 from feedspark.sources.landed import CHECK_COLUMNS, FEED_KEY, LINE_KEY, MEMBER_COLUMNS, TABLES, LandedFeeds, feeds_of, only_feeds
@@ -402,15 +402,15 @@ def remediation_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = N
     return log_df.select("table_name", *M.LOG_COLUMNS, "remediation_timestamp")
 
 
-def remediation_rule_config(spark: SparkSession, feed_dir: str, switch_name: str | None = None, enabled: bool | None = None,
+def remediation_rule_config(spark: SparkSession, feed_dir: str, switch: str | None = None, enabled: bool | None = None,
                             lake_dir: str | None = None, as_of=None) -> DataFrame:
     """Switch one rule's repair, or ALL repairs, on or off for later runs, if one is given;
     returns every repair with its switch, the switch over all, and the lines it would meet."""
     path = f"{lake_root(spark, lake_dir)}/repair_config"
-    if switch_name is not None and enabled is not None:
-        if switch_name != ALL and switch_name not in M.REPAIRS:
-            raise ValueError(f"no repair for {switch_name}")
-        switch(spark, path, switch_name, enabled)
+    if switch is not None and enabled is not None:
+        if switch != ALL and switch not in M.REPAIRS:
+            raise ValueError(f"no repair for {switch}")
+        store_switch(spark, path, switch, enabled)
     states = switches(spark, path)
     repairs = spark.createDataFrame([(code, name, states.get(code, True), states.get(ALL, True)) for code, name in sorted(M.REPAIR_NAMES.items())],
                                     "rule_code string, repair string, enabled boolean, globally_enabled boolean")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedspark.operators.rules import RULES, RULES_BY_CODE
-from feedspark.plans.switches import switch, switched_off
+from feedspark.plans.switches import store_switch, switched_off
 
 
 def disabled_rules(spark: SparkSession, path: str) -> set[str]:
@@ -18,7 +18,7 @@ def set_rule_enabled(spark: SparkSession, path: str, rule_code: str, enabled: bo
     """Switch a rule on or off for later runs."""
     if rule_code not in RULES_BY_CODE:
         raise ValueError(f"no rule is called {rule_code}")
-    switch(spark, path, rule_code, enabled)
+    store_switch(spark, path, rule_code, enabled)
 
 
 def rule_catalogue(spark: SparkSession, path: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def switched_off(spark: SparkSession, path: str) -> set[str]:
     return {name for name, on in switches(spark, path).items() if not on}
 
 
-def switch(spark: SparkSession, path: str, name: str, enabled: bool) -> None:
+def store_switch(spark: SparkSession, path: str, name: str, enabled: bool) -> None:
     """Store the state of one switch."""
     last = read_or_empty(spark, path, SCHEMA, "json").agg(F.max("change")).first()[0] or 0
     spark.createDataFrame([(name, enabled, last + 1)], SCHEMA).coalesce(1).write.mode("append").json(path)

@@ -22,15 +22,15 @@ def test_repair_switches_hold_for_later_runs(spark, scratch_dir):
     first = config()
     assert len(first) == 10 and first["STOP-005"] == ("stop_name_repair", True, True, 1) and all(on and all_on for _, on, all_on, _ in first.values())
     assert {"STOP-005", "ROUTE-003"} <= repaired()
-    one_off = config(switch_name="STOP-005", enabled=False)
+    one_off = config(switch="STOP-005", enabled=False)
     assert one_off == first | {"STOP-005": ("stop_name_repair", False, True, 1)}
     assert "ROUTE-003" in (found := repaired()) and "STOP-005" not in found
-    assert {c: (on, all_on) for c, (_, on, all_on, _) in config(switch_name="ALL", enabled=False).items()} == {c: (c != "STOP-005", False) for c in first}
+    assert {c: (on, all_on) for c, (_, on, all_on, _) in config(switch="ALL", enabled=False).items()} == {c: (c != "STOP-005", False) for c in first}
     assert not repaired()
-    config(switch_name="ALL", enabled=True)
-    assert config(switch_name="STOP-005", enabled=True) == first
+    config(switch="ALL", enabled=True)
+    assert config(switch="STOP-005", enabled=True) == first
     with pytest.raises(ValueError, match="no repair"):
-        config(switch_name="STOP-001", enabled=True)
+        config(switch="STOP-001", enabled=True)
 
 
 def test_an_unreadable_configuration_is_an_error(spark, scratch_dir):
