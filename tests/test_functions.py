@@ -91,9 +91,9 @@ def test_tenths_half_even_is_exact(spark):
 def test_labels_and_names(spark):
     from feedspark.functions.timefmt import days_label, weekday_codes
     flags = [(1, 1, 1, 1, 1, 0, 0), (0, 0, 0, 0, 0, 1, 1), (0, 0, 0, 0, 0, 0, 1), (1, 0, 1, 0, 0, 0, 0),
-             (0, 0, 0, 0, 0, 0, 0), (1, 1, 1, 1, 1, 1, 1)]
+             (0, 0, 0, 0, 0, 0, 0), (1, 1, 1, 1, 1, 1, 1), (0, 1, 1, 1, 0, 0, 1), (0, 0, 1, 0, 0, 0, 0)]
     df = spark.createDataFrame(flags, "monday int, tuesday int, wednesday int, thursday int, friday int, saturday int, sunday int")
     got = df.select(days_label(), weekday_codes()).collect()
     assert [r[0] for r in got] == ["Monday – Friday", "Saturday – Sunday", "Sunday only", "Monday, Wednesday", "—",
-                                   "Monday – Sunday"]
+                                   "Monday – Sunday", "Tuesday – Thursday, Sunday", "Wednesday only"]
     assert got[3][1] == ["Mo", "We"]
