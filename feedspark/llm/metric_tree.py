@@ -160,23 +160,28 @@ def top_products(vectors: DataFrame, every: int, k: int, *, key: str = "vec_id",
     ties to smaller ids.  Products below 2^53 are exact.
 
     Vectors that are null, empty or hold null or non-finite components take no part.
+    Only vectors of one length are compared, so each length has trees and queries of its
+    own.  Of rows with the same key the smallest vector counts.
     Each tree meets the queries in blocks; only k results a query and tree move on.
     """
     whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
     clean = stored(usable_vectors(vectors, key, vector, zeros=True).select("id", whole.alias("vector")), "vectors")
-    length = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    size = clean.agg(F.count(F.lit(1)).alias("rows"), F.max(length).alias("most")).first()
-    most, trees = float(size.most or 0), -(-size.rows // tree_rows) or 1
+    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    most = float(clean.agg(F.max(square)).first()[0] or 0)
+    clean = clean.withColumn("length", F.size("vector"))
+    # One row for each length, so at most as many as the longest vector has components.
+    trees = F.broadcast(clean.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / tree_rows).alias("trees"),
+                                                    F.ceil(F.count(F.lit(1)) / (every * query_rows)).alias("parts")))
 
     def plant(ids: np.ndarray, rows: np.ndarray) -> bytes:
         kept = drop_hidden_copies(ids, rows, k)
         return MetricTree.build(ids[kept], rows[kept], most).to_bytes()
 
-    part = lambda seed, n: F.floor(unit_hash(seed, F.col("id")) * n).cast("int")
-    planted = blocks(clean.withColumn("tree", part(1, trees)), ["tree"], plant)
-    asked = clean.where(F.col("id") % every == 0)
-    queries = blocks(asked.withColumn("part", part(2, -(-size.rows // (every * query_rows)) or 1)), ["part"], pack_rows)
-    meeting = queries.select(F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), F.col("block").alias("queries"))
-    found = (planted.join(meeting, "tree").select("tree", "block", "queries")
+    dealt = clean.join(trees, "length")
+    part = lambda seed, n: F.floor(unit_hash(seed, F.col("id")) * F.col(n)).cast("int")
+    planted = blocks(dealt.withColumn("tree", part(1, "trees")), ["length", "tree"], plant)
+    queries = blocks(dealt.where(F.col("id") % every == 0).withColumn("part", part(2, "parts")), ["length", "trees", "part"], pack_rows)
+    meeting = queries.select("length", F.explode(F.sequence(F.lit(0), F.col("trees").cast("int") - 1)).alias("tree"), F.col("block").alias("queries"))
+    found = (planted.join(meeting, ["length", "tree"]).select(F.struct("length", "tree"), "block", "queries")
              .mapInArrow(_search_trees(k), "query_id long, vec_id long, score long"))
     return best_k(found, F.desc("score"), k)

@@ -10,7 +10,7 @@ cells are reranked by their exact distance.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedspark.llm.shared import stored, unit_hash
-from feedspark.llm.vectors import best_k, blocks, drop_hidden_copies, pack_rows, unpack_rows, usable_vectors
+from feedspark.llm.vectors import best_k, blocks, by_length, drop_hidden_copies, pack_rows, unpack_rows, usable_vectors
 
 
 def centroids(rows: np.ndarray, many: int, rounds: int = 12) -> np.ndarray:
-    """k-means, started from rows taken evenly from the sample."""
+    """k-means, started from rows taken evenly from the sample.  Rows without components have one centroid."""
+    if not rows.size:
+        return np.zeros((1, rows.shape[1]))
     distinct = np.unique(rows, axis=0)
     many = min(many, len(distinct))
     shuffled = distinct[np.random.default_rng(3).permutation(len(distinct))]
@@ -104,33 +106,52 @@ def near_neighbours(vectors: DataFrame, every: int, k: int, *, key: str = "vec_i
     visits, k + 1 at least: more gives better recall.  A crowded cell counts towards it as four
     average ones at most, so it can't end a search by itself; its rows are all
     compared, in blocks.  Vectors that are null, zero, or hold null or non-finite
-    components take no part.
+    components take no part.  Only vectors of one length are compared: each length has
+    centroids and cells of its own.  Of rows with the same key the smallest vector counts.
     """
     clean = stored(usable_vectors(vectors, key, vector, zeros=False), "vectors")
-    rows = clean.count()
-    drawn = clean.where(unit_hash(9, F.col("id")) < sample / max(rows, 1)).orderBy("id").select("vector").toArrow()["vector"].to_pylist()
-    if not drawn:
-        drawn = [r.vector for r in clean.limit(1).collect()] or [[0.0, 0.0]]
-    seen = np.array(drawn, np.float64)
-    half = (seen.shape[1] + 1) // 2
-    books = centroids(seen[:, :half], cells), centroids(seen[:, half:], cells)
+    clean = clean.withColumn("length", F.size("vector"))
+    # One row for each length, so at most as many as the longest vector has components.
+    sizes = clean.groupBy("length").agg(F.count(F.lit(1)).alias("rows"))
+    lengths = [r.length for r in sizes.orderBy("length").collect()]
+    drawn = (clean.join(F.broadcast(sizes), "length").where(unit_hash(9, F.col("id")) < sample / F.col("rows"))
+             .orderBy("id").select("vector").toArrow()["vector"].combine_chunks())
+    seen = {n: x for n, _, x in by_length(drawn)}
+    books, first, total = {}, {}, 0
+    for n in lengths:
+        x, half = seen.get(n, np.zeros((1, n))), (n + 1) // 2
+        books[n], first[n] = (centroids(x[:, :half], cells), centroids(x[:, half:], cells)), total
+        total += len(books[n][0]) * len(books[n][1])
+
+    def from_centroids(measure: Callable, n: int, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        half = (n + 1) // 2
+        return measure(x[:, :half], books[n][0]), measure(x[:, half:], books[n][1])
 
     @F.arrow_udf("int")
     def cell_of(column: pa.Array) -> pa.Array:
-        x = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-        return pa.array((nearest(x[:, :half], books[0]) * len(books[1]) + nearest(x[:, half:], books[1])).astype(np.int32))
+        found = np.zeros(len(column), np.int32)
+        for n, places, x in by_length(column):
+            a, b = from_centroids(nearest, n, x)
+            found[places] = first[n] + a * len(books[n][1]) + b
+        return pa.array(found)
 
     indexed = stored(clean.withColumn("cell", cell_of("vector")), "indexed-vectors")
-    held = np.zeros(len(books[0]) * len(books[1]))
+    held = np.zeros(total)
     for cell, n in indexed.groupBy("cell").count().collect():
         held[cell] = n
-    weights = np.minimum(held, 4 * held.sum() / max(1, np.count_nonzero(held)))
+    weights = {}
+    for n in lengths:
+        own = held[first[n]:first[n] + len(books[n][0]) * len(books[n][1])]
+        weights[n] = np.minimum(own, 4 * own.sum() / max(1, np.count_nonzero(own)))
 
     @F.arrow_udf("array<int>")
     def cells_for(column: pa.Array) -> pa.Array:
-        x = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-        a, b = distances(x[:, :half], books[0]), distances(x[:, half:], books[1])
-        return pa.array([visited_cells(i, j, weights, max(share * weights.sum(), k + 1)) for i, j in zip(a, b, strict=True)], pa.list_(pa.int32()))
+        found = [None] * len(column)
+        for n, places, x in by_length(column):
+            enough = max(share * weights[n].sum(), k + 1)
+            for place, a, b in zip(places, *from_centroids(distances, n, x), strict=True):
+                found[place] = [first[n] + cell for cell in visited_cells(a, b, weights[n], enough)]
+        return pa.array(found, pa.list_(pa.int32()))
 
     # As many parts for each cell as its rows fill blocks.
     parts = F.element_at(F.array(*[F.lit(int(n)) for n in -(-held // block_rows)]), F.col("cell") + 1) if held.any() else F.lit(1)
@@ -142,7 +163,7 @@ def near_neighbours(vectors: DataFrame, every: int, k: int, *, key: str = "vec_i
 
     pages = blocks(indexed.withColumn("part", part(1, parts)), ["cell", "part"], page)
     asked = clean.where(F.col("id") % every == 0).select("id", "vector", F.explode(cells_for("vector")).alias("cell"))
-    queries = blocks(asked.withColumn("part", part(2, -(-rows // (every * query_rows)) or 1)), ["cell", "part"], pack_rows)
+    queries = blocks(asked.withColumn("part", part(2, -(-int(held.sum()) // (every * query_rows)) or 1)), ["cell", "part"], pack_rows)
     found = (pages.select("cell", F.col("block").alias("page")).join(queries.select("cell", F.col("block").alias("asked")), "cell")
              .select("page", "asked").mapInArrow(_rerank(k), "query_id long, vec_id long, score double"))
     return best_k(found, F.asc("score"), k)

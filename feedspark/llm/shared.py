@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from feedspark.plans.storage import checkpoint_root
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """df written to a new folder under the cluster's checkpoint folder and read
     back.  This cuts the lineage and survives lost executors."""
     path = f"{checkpoint_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

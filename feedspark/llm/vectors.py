@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,26 @@ from pyspark.sql import functions as F
 def usable_vectors(df: DataFrame, key: str, vector: str, zeros: bool) -> DataFrame:
     """id and vector (array<double>) of the rows that can be compared: vectors that
     are null, empty or hold null or non-finite components are left out, zero
-    vectors too unless zeros.  Of rows with the same key the smallest vector stays;
-    of vectors of several lengths, those of the commonest length."""
+    vectors too unless zeros.  Of rows with the same key the smallest vector stays."""
     v = F.col("vector")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     clean = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).where((F.size(v) > 0) & finite & F.col("id").isNotNull())
     if not zeros:
         clean = clean.where(F.exists(v, lambda x: x != 0))
-    length = clean.groupBy(F.size(v).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return clean.where(F.size(v) == (length.n if length else 0)).groupBy("id").agg(F.min("vector").alias("vector"))
+    return clean.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def as_rows(vectors: pa.Array) -> np.ndarray:
+    """A matrix of vectors that all have one length."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length of vectors, the places that have it, and their vectors as a matrix."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    for n in np.unique(lengths):
+        places = np.flatnonzero(lengths == n)
+        yield int(n), places, as_rows(vectors.take(pa.array(places)))
 
 
 def drop_hidden_copies(ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
@@ -36,17 +47,17 @@ def drop_hidden_copies(ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
 
 def blocks(df: DataFrame, keys: list[str], pack: Callable[[np.ndarray, np.ndarray], bytes]) -> DataFrame:
     """One row per combination of keys with its ids and vectors, in the order of
-    their ids, packed into a binary column `block`."""
+    their ids, packed into a binary column `block`.  All vectors of a combination have one length."""
 
     @F.arrow_udf("binary")
     def packed(groups: pa.Array) -> pa.Array:
         ids, vectors = (groups.flatten().field(i) for i in (0, 1))
-        ids, rows = ids.to_numpy(zero_copy_only=False), vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+        ids = ids.to_numpy(zero_copy_only=False)
         ends = np.cumsum([0, *groups.value_lengths().to_pylist()])
         found = []
         for a, b in zip(ends, ends[1:], strict=False):
             order = np.argsort(ids[a:b])
-            found.append(pack(ids[a:b][order], rows[a:b][order]))
+            found.append(pack(ids[a:b][order], as_rows(vectors[a:b])[order]))
         return pa.array(found, pa.binary())
 
     return df.groupBy(*keys).agg(F.collect_list(F.struct("id", "vector")).alias("_group")).select(*keys, packed("_group").alias("block"))

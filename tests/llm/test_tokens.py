@@ -71,21 +71,38 @@ def test_permutation_is_one_to_one_and_goes_back():
     assert training_order.permuted(np.arange(1000), 1000, 1).tolist() != training_order.permuted(np.arange(1000), 1000, 2).tolist()
 
 
-def test_training_files_hold_every_sequence_at_its_slot(spark, path, texts, scratch_dir):
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+def test_training_files_hold_every_token_at_its_place(spark, path, texts, scratch_dir):
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id long, text string")
     out = os.path.join(scratch_dir, "order")
     index = training_order.write_training_order(docs, out, path, length=16, shard_rows=100).collect()
-    assert sorted(r.slot for r in index) == list(range(len(index)))
-    plain = Tokenizer.from_file(path)
+    slots = sorted({r.slot for r in index})
+    assert slots == list(range(len(slots)))
+    plain, found, held = Tokenizer.from_file(path), {}, {}
     for shard in {r.shard for r in index}:
         (file,) = glob.glob(f"{out}/shard={shard}/part-*")
         data = open(file, "rb").read()
         for r in (r for r in index if r.shard == shard):
-            record = np.frombuffer(data, "<u2", 18, r.offset)
-            want = plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids[r.part * 16:(r.part + 1) * 16]
-            assert record[0] == r.n_tokens == len(want) and record[1:1 + len(want)].tolist() == want and record[-1] == 0
-        here = sorted((r for r in index if r.shard == shard), key=lambda r: r.slot)
-        assert [len(s) for s in training_order.read_slots(data, 16, start=3)] == [r.n_tokens for r in here[3:]]
+            assert r.slot // 100 == shard and r.offset // 36 == r.slot % 100
+            found.setdefault((r.doc_id, r.part), []).append(np.frombuffer(data, "<u2", r.n_tokens, r.offset).tolist())
+            held[r.slot] = held.get(r.slot, 0) + r.n_tokens
+        here = [s for s in slots if s // 100 == shard]
+        assert [len(s) for s in training_order.read_slots(data, 16, start=3)] == [held[s] for s in here[3:]]
+        assert not np.frombuffer(data, "<u2").reshape(-1, 18)[:, -1].any()
+    # Only the last sequence of each task has room left.
+    assert sum(n < 16 for n in held.values()) <= docs.rdd.getNumPartitions()
+    for i, text in enumerate(texts):
+        want = plain.encode(text or "", add_special_tokens=False).ids
+        if i == 7:  # stored twice, perhaps cut at other places
+            assert sum(len(p) for (d, _), pieces in found.items() if d == 7 for p in pieces) == 2 * len(want)
+            continue
+        parts = [found[i, part] for part in range(sum(d == i for d, _ in found))]
+        assert all(len(p) == 1 for p in parts) and [t for (p,) in parts for t in p] == want
+
+
+def test_training_files_without_tokens(spark, path, scratch_dir):
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    for name, some in (("blank", docs), ("none", docs.limit(0))):
+        assert training_order.write_training_order(some, os.path.join(scratch_dir, name), path).collect() == []
 
 
 def test_training_files_keep_ids_beyond_two_bytes(spark, path, scratch_dir):

@@ -84,3 +84,18 @@ def test_no_vectors_and_one(spark):
         assert search(one.limit(0), every=1, k=3).count() == 0
         two = search(one.unionByName(spark.createDataFrame([(7, [0.0, 1.0])], one.schema)), every=7, k=3).collect()
         assert {(r.query_id, r.rank, r.vec_id) for r in two} == {(0, 1, 7), (7, 1, 0)}
+
+
+def test_vectors_of_each_length_are_searched_by_themselves(spark):
+    rng = np.random.default_rng(5)
+    made = {i: rng.normal(size=(8, 3, 1)[i % 3]).tolist() for i in range(600)}
+    df = spark.createDataFrame(list(made.items()), "vec_id long, embedding array<double>")
+    near = multi_index.near_neighbours(df, every=20, k=4, cells=3, share=1.0, block_rows=50).collect()
+    products = metric_tree.top_products(df, every=20, k=4, tree_rows=70, query_rows=3).collect()
+    for q in range(0, 600, 20):
+        others = [i for i in made if i != q and i % 3 == q % 3]
+        x = np.array([made[i] for i in others])
+        far = np.sqrt(((x - made[q]) ** 2).sum(1))
+        assert [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == q] == [others[j] for j in np.lexsort((others, far))[:4]]
+        score = np.floor(256 * x) @ np.floor(256 * np.array(made[q]))
+        assert [(r.vec_id, r.score) for r in sorted(products, key=lambda r: r["rank"]) if r.query_id == q] == [(others[j], score[j]) for j in np.lexsort((others, -score))[:4]]
