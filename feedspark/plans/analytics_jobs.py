@@ -254,6 +254,12 @@ def daily_service_levels(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.daily_service_levels(*map(s.table, ("trips", "stop_times", "calendar", "calendar_dates")))
 
 
+def peak_vehicles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many vehicles each operator needs on each day of its current feed, and when."""
+    s = current_feeds(spark, feed_dir)
+    return D.peak_vehicles(*map(s.table, ("trips", "stop_times", "calendar", "calendar_dates")))
+
+
 def timetable_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Departures added, removed and unchanged per route since each operator's previous feed."""
     s = all_feeds(spark, feed_dir)

@@ -274,7 +274,7 @@ def gold_csv_export(spark: SparkSession, feed_dir: str, tables=None, lake_dir: s
     rows = []
     for t in tables:
         if t == "validation_summary":
-            df = V.validation_summary(V.CheckedFeeds(LandedFeeds(spark, feed_dir), as_of=as_of))
+            df = V.validation_summary(V.CheckedFeeds(LandedFeeds(spark, feed_dir), as_of=as_of, disabled=disabled_rules(spark, f"{lake}/rule_config")))
         else:
             df = silver.gold(t)
         back = export_csv(df, f"{lake}/export/{t}")
@@ -456,14 +456,16 @@ def record_metrics(feeds: LandedFeeds, checked: V.CheckedFeeds, lake: str) -> Da
 def record_quality_metrics(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None) -> DataFrame:
     """Record the quality score and violation counts of every feed version."""
     feeds = LandedFeeds(spark, feed_dir)
-    return record_metrics(feeds, V.CheckedFeeds(feeds, as_of=as_of), lake_root(spark, lake_dir))
+    lake = lake_root(spark, lake_dir)
+    return record_metrics(feeds, V.CheckedFeeds(feeds, as_of=as_of, disabled=disabled_rules(spark, f"{lake}/rule_config")), lake)
 
 
 def monitoring_run(spark: SparkSession, feed_dir: str, lake_dir: str | None = None, as_of=None) -> DataFrame:
     """Record quality metrics, then replace the alerts table with the drift, count,
     staleness and schema alerts against previous versions; returns the alerts."""
     feeds = LandedFeeds(spark, feed_dir)
-    return write_monitoring(spark, feeds, V.CheckedFeeds(feeds, as_of=as_of), lake_root(spark, lake_dir), as_of)
+    lake = lake_root(spark, lake_dir)
+    return write_monitoring(spark, feeds, V.CheckedFeeds(feeds, as_of=as_of, disabled=disabled_rules(spark, f"{lake}/rule_config")), lake, as_of)
 
 
 def write_monitoring(spark: SparkSession, feeds: LandedFeeds, checked: V.CheckedFeeds, lake: str, as_of=None) -> DataFrame:

@@ -35,9 +35,14 @@ def checked_feeds(spark: SparkSession, feed_dir: str, as_of=None, rule_config: s
     return V.CheckedFeeds(LandedFeeds(spark, feed_dir), as_of=as_of, disabled=disabled, custom=custom)
 
 
+def switched_on(spark: SparkSession, feed_dir: str, as_of=None, lake_dir: str | None = None) -> V.CheckedFeeds:
+    """Checks of all feeds by the rules that the lake's configuration leaves on."""
+    return checked_feeds(spark, feed_dir, as_of, f"{lake_root(spark, lake_dir)}/rule_config")
+
+
 def current_checked_feeds(spark: SparkSession, feed_dir: str, as_of=None) -> V.CheckedFeeds:
-    """Checks of the current feeds only; older versions are never validated."""
-    return V.CheckedFeeds(LandedFeeds(spark, feed_dir).current(), as_of=as_of)
+    """The same for the current feeds only; older versions are never validated."""
+    return V.CheckedFeeds(LandedFeeds(spark, feed_dir).current(), as_of=as_of, disabled=disabled_rules(spark, f"{lake_root(spark)}/rule_config"))
 
 
 def stop_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -107,32 +112,32 @@ def rule_config_update(spark: SparkSession, feed_dir: str, rule_code: str | None
 
 def quarantine_rows(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Lines failing a CRITICAL rule, with their original text, per (line, rule)."""
-    return checked_feeds(spark, feed_dir, as_of).quarantine()
+    return switched_on(spark, feed_dir, as_of).quarantine()
 
 
 def validated_rows(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Lines failing no CRITICAL rule, flagged when failing any other rule."""
-    return checked_feeds(spark, feed_dir, as_of).validated()
+    return switched_on(spark, feed_dir, as_of).validated()
 
 
 def validation_summary(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Violations per feed and rule with the table size and percentage."""
-    return V.validation_summary(checked_feeds(spark, feed_dir, as_of))
+    return V.validation_summary(switched_on(spark, feed_dir, as_of))
 
 
 def table_row_counts(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Lines landed, kept, quarantined and warned per table and feed."""
-    return V.table_row_counts(checked_feeds(spark, feed_dir, as_of))
+    return V.table_row_counts(switched_on(spark, feed_dir, as_of))
 
 
 def file_clean_rate(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Share of lines per table and feed failing no rule at all."""
-    return V.file_clean_rate(checked_feeds(spark, feed_dir, as_of))
+    return V.file_clean_rate(switched_on(spark, feed_dir, as_of))
 
 
 def quality_metrics(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:
     """Quality score and violation counts per feed version."""
-    return V.quality_metrics(checked_feeds(spark, feed_dir, as_of))
+    return V.quality_metrics(switched_on(spark, feed_dir, as_of))
 
 
 def violation_breakdown(spark: SparkSession, feed_dir: str, as_of=None) -> DataFrame:

@@ -50,3 +50,31 @@ def test_metrics_are_stored_once_per_feed_version(spark, scratch_dir):
     for _ in range(2):
         assert pipeline_jobs.record_quality_metrics(spark, folder, lake).count() == 1
     assert spark.read.parquet(f"{lake}/monitoring/quality_metrics").count() == 1
+
+
+def test_peak_counts_trips_under_way_at_once(spark, scratch_dir):
+    feed = clean_feed()
+    feed["calendar"][0] |= {"start_date": "20260316", "end_date": "20260320"}
+    # SVC2 runs on the 18th only.
+    feed["calendar_dates"] += [{"service_id": "SVC2", "date": "20260318", "exception_type": "1"}]
+    trips = {"T3": ("SVC2", "08:20:00", "09:10:00"), "T4": ("SVC2", "09:05:00", "25:00:00"), "T5": ("SVC1", "10:00:00", "10:00:00"), "T6": ("SVC1", None, "11:00:00")}
+    for trip, (service, begin, end) in trips.items():
+        feed["trips"].append({"trip_id": trip, "route_id": "R1", "service_id": service})
+        feed["stop_times"] += [{"trip_id": trip, "stop_id": "S2", "stop_sequence": "9", "arrival_time": end, "departure_time": "00:00:01"},
+                               {"trip_id": trip, "stop_id": "S1", "stop_sequence": "1", "arrival_time": "99:00:00", "departure_time": begin}]
+    found = {r.service_date.day: (r.peak_trips, r.peak_secs, r.running_secs)
+             for r in analytics_jobs.peak_vehicles(spark, write_feed(spark, f"{scratch_dir}/feeds", feed)).collect()}
+    # T1 ends as T3 begins; at 09:05 T2, T3 and T4 are under way.
+    usual = (1, 8 * 3600, 2400)
+    assert found == {16: usual, 18: (3, 9 * 3600 + 300, 2400 + 3000 + 57300), 19: usual, 20: usual}
+
+
+def test_switched_off_rules_leave_summaries_and_metrics(spark, scratch_dir):
+    feed = clean_feed()
+    feed["stop_times"][0]["departure_time"] = "07:00:00"
+    folder, lake = write_feed(spark, f"{scratch_dir}/feeds", feed), f"{scratch_dir}/lake"
+    total = lambda: validation_jobs.V.validation_summary(validation_jobs.switched_on(spark, folder, lake_dir=lake)).where("rule_code = 'ST-004'").count()
+    score = lambda: pipeline_jobs.record_quality_metrics(spark, folder, lake).first().quality_score
+    before = total(), score()
+    validation_jobs.rule_config_update(spark, folder, "ST-004", False, lake_dir=lake)
+    assert before[0] == 1 and total() == 0 and score() > before[1]
