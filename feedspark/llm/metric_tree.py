@@ -182,6 +182,7 @@ def top_products(vectors: DataFrame, every: int, k: int, *, key: str = "vec_id",
     planted = blocks(dealt.withColumn("tree", part(1, "trees")), ["length", "tree"], plant)
     queries = blocks(dealt.where(F.col("id") % every == 0).withColumn("part", part(2, "parts")), ["length", "trees", "part"], pack_rows)
     meeting = queries.select("length", F.explode(F.sequence(F.lit(0), F.col("trees").cast("int") - 1)).alias("tree"), F.col("block").alias("queries"))
-    found = (planted.join(meeting, ["length", "tree"]).select(F.struct("length", "tree"), "block", "queries")
+    # Every tree takes a copy of all queries, which size estimates leave out: never broadcast them.
+    found = (planted.join(meeting.hint("merge"), ["length", "tree"]).select(F.struct("length", "tree"), "block", "queries")
              .mapInArrow(_search_trees(k), "query_id long, vec_id long, score long"))
     return best_k(found, F.desc("score"), k)

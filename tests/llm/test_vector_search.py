@@ -99,3 +99,8 @@ def test_vectors_of_each_length_are_searched_by_themselves(spark):
         assert [r.vec_id for r in sorted(near, key=lambda r: r["rank"]) if r.query_id == q] == [others[j] for j in np.lexsort((others, far))[:4]]
         score = np.floor(256 * x) @ np.floor(256 * np.array(made[q]))
         assert [(r.vec_id, r.score) for r in sorted(products, key=lambda r: r["rank"]) if r.query_id == q] == [(others[j], score[j]) for j in np.lexsort((others, -score))[:4]]
+
+
+def test_queries_for_many_trees_are_not_broadcast(vectors):
+    found = metric_tree.top_products(vectors, every=50, k=5, tree_rows=700)
+    assert "SortMergeJoin [length" in found._jdf.queryExecution().executedPlan().toString()
