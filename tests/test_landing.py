@@ -2,6 +2,7 @@
 
 All feeds here are made up for the tests, and files are damaged on purpose."""
 
+import datetime as dt
 import glob
 import os
 
@@ -10,6 +11,7 @@ from feedbuilder import clean_feed, write_feed
 
 from feedspark.plans import pipeline_jobs
 from feedspark.sources import bronze
+from feedspark.sources.landed import copied_stretches, distinct_lines
 
 
 def damage(spark, folder: str, table: str, **operators: str) -> None:
@@ -76,3 +78,11 @@ def test_full_run_without_a_member(spark, scratch_dir):
     steps = {(r.step, r.table_name): r.rows for r in pipeline_jobs.full_feed_run(spark, folder, lake).collect()}
     assert steps["files skipped", "shapes"] == 1
     assert steps["landing", "stop_times"] == steps["silver", "stop_times"] == 5
+
+
+def test_only_stretches_with_copies_are_gathered(spark):
+    day, other = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    lines = [("a", day, n) for n in range(-70, 40000)] + [("a", day, 39000), ("b", day, 39000), ("a", other, 5), (None, day, 7), (None, day, 7), ("b", None, 7), ("b", None, None), ("b", None, None)]
+    df = spark.createDataFrame([(*line, "x") for line in lines], "operator string, ingestion_date date, src_line long, trip_id string")
+    assert {tuple(r) for r in copied_stretches(df).collect()} == {("a", day, 1), (None, day, 0), ("b", None, None)}
+    assert sorted(map(str, (tuple(r)[:3] for r in distinct_lines(df).collect()))) == sorted(map(str, set(lines)))
