@@ -29,6 +29,17 @@ def test_secs_allows_any_hour_and_rejects_malformed(spark):
     assert got == [28800, 29130, 90600, 90060, None, None, None, None, None, None]
 
 
+def test_strip_looks_at_both_ends(spark):
+    values = ["ab", " ab", "ab\n", "a b", "\u00a0é\u2003", "é ", "~", " ", "", "a\x1f", None]
+    assert [r[0] for r in one_column(spark, values).select(strip("x")).collect()] == ["ab", "ab", "ab", "a b", "é", "é", "~", "", "", "a", None]
+
+
+def test_secs_cleans_times_that_are_not_plain(spark):
+    values = ["08:00:00", "\u00a008:00:00\t", " 8: 5:30 ", "99:99:99", "-1:00:00", "08:00:0x", None]
+    got = [r[0] for r in one_column(spark, values).select(secs("x", strip)).collect()]
+    assert got == [28800, 28800, 29130, 362439, -3600, None, None]
+
+
 def test_hm_ignores_seconds(spark):
     got = [r[0] for r in one_column(spark, ["08:10:59", "26:00", "x:10", None]).select(hm_secs("x")).collect()]
     assert got == [29400, 93600, None, None]
