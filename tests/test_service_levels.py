@@ -4,6 +4,7 @@ import datetime as dt
 
 from feedbuilder import DAY, clean_feed, write_feed
 
+from feedspark.operators.service_levels import peaks_by_hour
 from feedspark.plans import analytics_jobs, pipeline_jobs, validation_jobs
 
 
@@ -78,3 +79,12 @@ def test_switched_off_rules_leave_summaries_and_metrics(spark, scratch_dir):
     before = total(), score()
     validation_jobs.rule_config_update(spark, folder, "ST-004", False, lake_dir=lake)
     assert before[0] == 1 and total() == 0 and score() > before[1]
+
+
+def test_trips_stay_under_way_through_hours_without_changes(spark):
+    feed = ("op_a", DAY)
+    changes = [("S1", 100, 2), ("S1", 20000, -2), ("S2", 7300, 1), ("S2", 7400, 1), ("S2", 7500, -2)]
+    changes = spark.createDataFrame([(*feed, *c) for c in changes], "operator string, ingestion_date date, service_id string, secs long, change long")
+    runs = spark.createDataFrame([(*feed, DAY, "S1"), (*feed, DAY, "S2"), (*feed, DAY + dt.timedelta(1), "S2")], "operator string, ingestion_date date, day date, service_id string")
+    found = {(r.day, r.secs // 3600): (r.trips, r.secs) for r in peaks_by_hour(changes, runs).where("trips > 0").collect()}
+    assert found == {(DAY, 0): (2, 100), (DAY, 2): (4, 7400), (DAY + dt.timedelta(1), 2): (2, 7400)}
