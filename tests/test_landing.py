@@ -9,6 +9,7 @@ import os
 import pytest
 from feedbuilder import clean_feed, write_feed
 
+from feedspark.operators.validation import CheckedFeeds
 from feedspark.plans import pipeline_jobs
 from feedspark.sources import bronze
 from feedspark.sources.landed import copied_stretches, distinct_lines
@@ -86,3 +87,13 @@ def test_only_stretches_with_copies_are_gathered(spark):
     df = spark.createDataFrame([(*line, "x") for line in lines], "operator string, ingestion_date date, src_line long, trip_id string")
     assert {tuple(r) for r in copied_stretches(df).collect()} == {("a", day, 1), (None, day, 0), ("b", None, None)}
     assert sorted(map(str, (tuple(r)[:3] for r in distinct_lines(df).collect()))) == sorted(map(str, set(lines)))
+
+
+def test_rules_over_landed_feeds_read_each_table_a_few_times(spark, scratch_dir):
+    lake = f"{scratch_dir}/lake"
+    pipeline_jobs.feed_landing(spark, write_feed(spark, f"{scratch_dir}/feeds", clean_feed()), lake)
+    feeds = pipeline_jobs.bronze_feeds(spark, lake)
+    plan = CheckedFeeds(feeds).severity_counts("trips")._jdf.queryExecution().optimizedPlan().toString()
+    # Trips once, and the tables they refer to once for their keys and once for the feeds that have any.
+    assert plan.count("Relation [") == 9
+    assert feeds.lines("stop_times").count() == 5
