@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from feedspark.operators.percentiles import exact_percentiles
+from feedspark.operators.percentiles import counted_percentiles, counted_values, exact_moments
 from feedspark.sources.landed import FEED_KEY, LINE_KEY
 
 
@@ -58,13 +58,12 @@ def numeric_describe(tables: dict[str, DataFrame], exclude: Iterable[str] = ("sr
         if cols:
             parts.append(_long(df, t, cols, "double"))
     long = reduce(DataFrame.unionByName, parts)
-    names = long.select("table_name", "column_name").distinct()
-    stats = long.where(F.col("value").isNotNull()).groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    quartiles = exact_percentiles(long, ["table_name", "column_name"], [0.25, 0.5, 0.75]).withColumnRenamed("p", "q")
-    out = names.join(stats, ["table_name", "column_name"], "left").join(quartiles, ["table_name", "column_name"], "left")
+    key = ["table_name", "column_name"]
+    counted = counted_values(long, key)
+    names = counted.select(*key).distinct()
+    stats = exact_moments(counted, key)
+    quartiles = counted_percentiles(counted, key, [0.25, 0.5, 0.75]).withColumnRenamed("p", "q")
+    out = names.join(stats, key, "left").join(quartiles, key, "left")
     return out.select(
         "table_name", "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",

@@ -1,8 +1,10 @@
 """Percentiles by slices equal those that see all values at once."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedspark.operators.percentiles import exact_percentiles
+from feedspark.operators.explore import numeric_describe
+from feedspark.operators.percentiles import counted_values, exact_moments, exact_percentiles
 
 
 def test_equals_percentile_of_all_values(spark):
@@ -14,3 +16,21 @@ def test_equals_percentile_of_all_values(spark):
     want = values.where("value is not null").groupBy("a", "b").agg(F.percentile("value", fractions).alias("p")).collect()
     assert sorted(map(tuple, exact_percentiles(values, ["a", "b"], fractions).select("a", "b", "p").collect())) == sorted(map(tuple, want))
     assert not exact_percentiles(values.limit(0), ["a", "b"], fractions).count()
+
+
+def test_moments_equal_those_of_all_values(spark):
+    values = spark.range(9_000).select((F.col("id") % 2).alias("a"), (F.hash("id") % 50 / 7 + 1e6).alias("value"))
+    values = values.unionByName(spark.createDataFrame([(2, 0.1)] * 3 + [(3, 5.0), (3, None), (4, None)], "a long, value double"))
+    want = values.where("value is not null").groupBy("a").agg(F.count("value"), F.min("value"), F.max("value"), F.avg("value"), F.stddev_samp("value"))
+    twice = counted_values(values, ["a"], F.lit(2))
+    assert sorted(map(tuple, exact_moments(twice, ["a"]).select("a", "count").collect())) == [(0, 9000), (1, 9000), (2, 6), (3, 2)]
+    found, expected = (sorted(map(tuple, df.fillna(-1.0).collect())) for df in (exact_moments(counted_values(values, ["a"]), ["a"]), want))
+    assert found == [pytest.approx(r, rel=1e-9) for r in expected]
+
+
+def test_rows_are_described_from_one_pass(spark, scratch_dir):
+    spark.range(100).write.parquet(f"{scratch_dir}/numbers")
+    described = numeric_describe({"numbers": spark.read.parquet(f"{scratch_dir}/numbers")})
+    # What follows the first count needs the rows no more.
+    assert "Relation" not in described._jdf.queryExecution().optimizedPlan().toString()
+    assert tuple(described.first()) == ("numbers", "id", 100, 49.5, pytest.approx(29.011491975882016), 0.0, 24.75, 49.5, 74.25, 99.0)
