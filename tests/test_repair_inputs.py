@@ -3,7 +3,7 @@
 from feedbuilder import clean_feed, write_feed
 
 from feedspark.operators.validation import CheckedFeeds
-from feedspark.plans import pipeline_jobs
+from feedspark.plans import pipeline_jobs, quality_jobs
 from feedspark.plans.quality_jobs import Repairs
 from feedspark.sources.landed import LandedFeeds
 
@@ -30,3 +30,12 @@ def test_all_violations_are_repaired_at_once(spark, scratch_dir):
         stored = {r.src_line: (r.departure_time, r.next_day_flag, r.interpolated_flag) for r in spark.read.parquet(f"{lake}/remediation/tables/stop_times").collect()}
         assert stored == {2: ("08:00:00", False, False), 3: ("08:10:00", False, False), 4: ("08:20:00", False, False), 5: ("09:00:00", False, False), 6: ("07:05:00", True, False)}
     assert pipeline_jobs.lake_table(spark, "remediation_log", lake).count() == 2
+
+
+def test_zero_dwell_log_is_read_from_the_stored_table(spark, scratch_dir):
+    feed = clean_feed()
+    feed["stop_times"][1]["departure_time"] = "08:00:00"
+    folder = write_feed(spark, f"{scratch_dir}/feeds", feed)
+    log = quality_jobs.zero_dwell_flagging(spark, folder, f"{scratch_dir}/lake")
+    assert "Window" not in log._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.src_line, r.record_id, r.remediated_value) for r in log.collect()) == [(2, "T1-1", "INTERPOLATED"), (3, "T1-2", "INTERPOLATED"), (4, "T1-3", "INTERPOLATED")]
