@@ -7,6 +7,7 @@ from feedbuilder import clean_feed, write_feed
 
 from feedspark.plans import pipeline_jobs
 from feedspark.plans.analytics_jobs import current_feeds
+from feedspark.sources.landed import LandedFeeds
 
 
 @pytest.fixture()
@@ -24,3 +25,10 @@ def test_gold_inputs_are_not_staged_in_a_file_for_each_feed(spark, scratch_dir,
     staged = pipeline_jobs.stage_gold_inputs(current_feeds(spark, many_feeds), f"{scratch_dir}/stage", ["calendar_coverage"])
     assert staged.gold("calendar_coverage").count() == 12
     assert files(f"{scratch_dir}/stage/silver/calendar") < 12
+
+
+def test_checked_lines_are_not_stored_in_a_file_for_each_feed(spark, scratch_dir, many_feeds):
+    checked = pipeline_jobs.validate_and_store(spark, LandedFeeds(spark, many_feeds), scratch_dir, only={"CAL-003"})
+    assert checked.codes("calendar") == ("CAL-003",) and checked.codes("stop_times") == ()
+    assert checked.flags("calendar").count() == 12
+    assert files(f"{scratch_dir}/checked/*/calendar") < 12
