@@ -39,3 +39,9 @@ def test_zero_dwell_log_is_read_from_the_stored_table(spark, scratch_dir):
     log = quality_jobs.zero_dwell_flagging(spark, folder, f"{scratch_dir}/lake")
     assert "Window" not in log._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r.src_line, r.record_id, r.remediated_value) for r in log.collect()) == [(2, "T1-1", "INTERPOLATED"), (3, "T1-2", "INTERPOLATED"), (4, "T1-3", "INTERPOLATED")]
+
+
+def test_the_summary_reads_stored_failing_lines(spark, scratch_dir):
+    summary = quality_jobs.remediation_summary(spark, write_feed(spark, f"{scratch_dir}/feeds", late_feed()))
+    assert summary.inputFiles() and all("/checked/" in f for f in summary.inputFiles())
+    assert {r.rule_code: (r.total_violations, r.auto_remediated_count) for r in summary.collect()}["ST-005"] == (1, 1)
