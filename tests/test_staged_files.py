@@ -32,3 +32,8 @@ def test_checked_lines_are_not_stored_in_a_file_for_each_feed(spark, scratch_dir
     assert checked.codes("calendar") == ("CAL-003",) and checked.codes("stop_times") == ()
     assert checked.flags("calendar").count() == 12
     assert files(f"{scratch_dir}/checked/*/calendar") < 12
+
+
+def test_each_feed_has_one_file_of_validated_lines(spark, scratch_dir, many_feeds):
+    pipeline_jobs.validation_run(spark, many_feeds, scratch_dir)
+    assert files(f"{scratch_dir}/validation/validated") == 12
