@@ -9,11 +9,12 @@ before it, ends where repeated rounds over all tables would.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedspark.operators.checks import with_key_match, with_presence
+from feedspark.operators.checks import with_presence
 from feedspark.operators.rules import CRITICAL, RULES
 from feedspark.operators.validation import CheckedFeeds
 from feedspark.sources.landed import FEED_KEY
@@ -28,33 +29,44 @@ REFERENCES: dict[str, dict[str, tuple[str, ...]]] = {
 }
 
 
+#: Rules that only ask whether what a stop time refers to exists, which is looked up here anyway.
+LOOKED_UP = {"ST-001", "ST-002", "REF-002"}
+
+
 def drop_reasons(checked: CheckedFeeds, store: Callable[[DataFrame, str], DataFrame]) -> dict[str, DataFrame]:
     """The lines of every table with `dropped`: faulty if they fail a critical rule,
     dangling if all lines they refer to were dropped, null if they stay.
 
     A table that had no lines in a feed from the start isn't missed by lines that refer
-    to it.  store writes a table's lines and returns them as stored, for later ones to use."""
-    critical = [r.code for r in RULES if r.severity == CRITICAL]
+    to it.  store writes rows under a name and returns them as stored, for later use."""
+    critical = {r.code for r in RULES if r.severity == CRITICAL} - LOOKED_UP
     out: dict[str, DataFrame] = {}
     for table, references in REFERENCES.items():
         lines = checked.flags(table, critical)
         kept_columns = [c for c in lines.columns if not c.startswith("_") and c != "failed"]
-        dangling = F.lit(False)
+        faulty, dangling = F.size("failed") > 0, F.lit(False)
         for i, (column, parents) in enumerate(references.items()):
-            left = _keys((out[p].where(F.col("dropped").isNull()) for p in parents), column)
-            lines = with_key_match(lines, left, column, column, f"_left_{i}")
+            # Stored, so that their size is known: they are few, and lines needn't be shuffled to meet them.
+            broken = store(broken_references(checked.feeds.raw(table), [out[p] for p in parents], column), f"broken/{table}/{column}")
+            lines = lines.join(broken.withColumnRenamed("broken", f"_broken_{i}"), [*FEED_KEY, column], "left")
             lines = with_presence(lines, [out[p] for p in parents], f"_had_{i}")
-            dangling = dangling | (F.col(f"_had_{i}").isNotNull() & F.col(f"_left_{i}").isNull())
-        reason = F.when(F.size("failed") > 0, FAULTY).when(dangling, DANGLING)
+            state = F.when(F.col(column).isNull(), FAULTY).otherwise(F.col(f"_broken_{i}"))
+            had = F.col(f"_had_{i}").isNotNull()
+            faulty, dangling = faulty | (had & state.eqNullSafe(FAULTY)), dangling | (had & state.eqNullSafe(DANGLING))
+        reason = F.when(faulty, FAULTY).when(dangling, DANGLING)
         out[table] = store(lines.select(*kept_columns, reason.alias("dropped")), table)
     return out
 
 
-def _keys(parents: Iterable[DataFrame], column: str) -> DataFrame:
-    first, *others = [p.select(*FEED_KEY, column) for p in parents]
-    for other in others:
-        first = first.unionByName(other)
-    return first
+def broken_references(lines: DataFrame, parents: Iterable[DataFrame], column: str) -> DataFrame:
+    """The values of column, per feed, that no line of the parents has (broken is faulty),
+    or only lines that were dropped (dangling)."""
+    key = [*FEED_KEY, column]
+    known = reduce(DataFrame.unionByName, [p.select(*key, F.col("dropped").isNull().alias("left")) for p in parents])
+    known = known.groupBy(*key).agg(F.bool_or("left").alias("left"))
+    asked = lines.select(*key).where(F.col(column).isNotNull()).distinct()
+    return asked.join(known, key, "left").where(~F.coalesce("left", F.lit(False))).select(
+        *key, F.when(F.col("left").isNull(), FAULTY).otherwise(DANGLING).alias("broken"))
 
 
 def drop_counts(tables: dict[str, DataFrame]) -> DataFrame:

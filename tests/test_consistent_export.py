@@ -1,5 +1,6 @@
 """Exported feeds fail no critical rule, also after references have broken in chains."""
 
+import glob
 import os
 
 from feedbuilder import clean_feed, write_feed
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedspark.operators.rules import CRITICAL
 from feedspark.plans import pipeline_jobs, validation_jobs
+from feedspark.sources import bronze
 from feedspark.sources.landed import MEMBER_COLUMNS, TABLES
 
 
@@ -60,3 +62,13 @@ def test_exports_of_given_feeds_fail_no_critical_rule(spark, sf_small, scratch_d
     assert all(a == b + c + d for a, b, c, d in found.values()) and any(c for _, _, c, _ in found.values())
     land_export(spark, lake, back)
     assert not validation_jobs.feed_validation(spark, back).where(F.col("severity") == CRITICAL).count()
+
+
+def test_long_members_come_in_parts_that_keep_file_order(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(bronze, "LINES_PER_FILE", 2)
+    lines = spark.createDataFrame([(o, n, f"{o}{n}") for o in ("a", "b") for n in (6, 3, 2, 5, 4)], "operator string, src_line long, stop_id string")
+    present = spark.createDataFrame([("a", ["stop_id"], 6), ("b", ["stop_id"], 6)], "operator string, columns array<string>, last long")
+    bronze.export_members(lines, present, f"{scratch_dir}/members")
+    for o in ("a", "b"):
+        parts = [open(f).read().split() for f in sorted(glob.glob(f"{scratch_dir}/members/operator={o}/*.csv"))]
+        assert parts == [["stop_id", f"{o}2", f"{o}3"], ["stop_id", f"{o}4", f"{o}5"], ["stop_id", f"{o}6"]]
