@@ -4,7 +4,9 @@ import os
 
 from feedbuilder import clean_feed, write_feed
 
+from feedspark.operators import profile as P
 from feedspark.plans import quality_jobs
+from feedspark.sources.landed import TABLES, LandedFeeds
 
 
 def landed(spark, scratch_dir):
@@ -15,6 +17,19 @@ def landed(spark, scratch_dir):
     return f"{scratch_dir}/in"
 
 
+def test_values_are_counted_by_the_numbers_of_feeds_and_columns(spark, scratch_dir):
+    folder = landed(spark, scratch_dir)
+    feeds = LandedFeeds(spark, folder)
+    long = P.long_values(feeds.lines("agency"), "agency")
+    for t in TABLES[1:]:
+        long = long.unionByName(P.long_values(feeds.lines(t), t))
+    for job, profile in ((quality_jobs.top_values, P.top_values),):
+        found, by_name = job(spark, folder), profile(P.value_counts(long))
+        assert found.schema.names == by_name.schema.names
+        assert sorted(map(str, found.collect())) == sorted(map(str, by_name.collect()))
+        assert "Aggregate [feed#" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repaired_tables_are_written_without_sorting_by_date(spark, scratch_dir):
     lake = f"{scratch_dir}/lake"
     (change,) = quality_jobs.overnight_time_normalisation(spark, landed(spark, scratch_dir), lake).collect()
