@@ -23,7 +23,7 @@ def test_values_are_counted_by_the_numbers_of_feeds_and_columns(spark, scratch_d
     long = P.long_values(feeds.lines("agency"), "agency")
     for t in TABLES[1:]:
         long = long.unionByName(P.long_values(feeds.lines(t), t))
-    for job, profile in ((quality_jobs.top_values, P.top_values),):
+    for job, profile in ((quality_jobs.column_profile, P.column_profile), (quality_jobs.top_values, P.top_values)):
         found, by_name = job(spark, folder), profile(P.value_counts(long))
         assert found.schema.names == by_name.schema.names
         assert sorted(map(str, found.collect())) == sorted(map(str, by_name.collect()))
