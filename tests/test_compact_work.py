@@ -5,7 +5,7 @@ import os
 from feedbuilder import clean_feed, write_feed
 
 from feedspark.operators import profile as P
-from feedspark.plans import quality_jobs
+from feedspark.plans import analytics_jobs, quality_jobs
 from feedspark.sources.landed import TABLES, LandedFeeds
 
 
@@ -30,6 +30,11 @@ def test_values_are_counted_by_the_numbers_of_feeds_and_columns(spark, scratch_d
         assert "Aggregate [feed#" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_few_patterns_are_expanded_by_many_tasks(spark, scratch_dir):
+    found = analytics_jobs.frequency_schedule_expansion(spark, landed(spark, scratch_dir))
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_repaired_tables_are_written_without_sorting_by_date(spark, scratch_dir):
     lake = f"{scratch_dir}/lake"
     (change,) = quality_jobs.overnight_time_normalisation(spark, landed(spark, scratch_dir), lake).collect()
